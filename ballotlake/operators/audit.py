@@ -313,3 +313,30 @@ def first_valid_ballots(judged: DataFrame) -> DataFrame:
     ).filter(F.col("_n_valid") > 0).select(
         *ROUND_KEY, "voter", "b.candidate_id", "b.block_number", "b.tx_index", "attempts"
     )
+
+
+def decide_ballots(ballots: DataFrame, key: list[str], order: str) -> DataFrame:
+    """Verdicts of ballots from their check flags, in the contract's order.
+
+    ``ballots`` carries boolean columns ``wrong_state``, ``whitelisted``,
+    ``past_deadline``, ``bad_candidate`` and optionally ``voted_before`` (a
+    vote already recorded elsewhere), plus the ordering column ``order``. The
+    first valid ballot of each ``key`` is accepted; later ballots that pass
+    the state and whitelist checks are ALREADY_VOTED.
+    """
+    if "voted_before" not in ballots.columns:
+        ballots = ballots.withColumn("voted_before", F.lit(False))
+    valid = ~F.col("wrong_state") & F.col("whitelisted") & ~F.col("past_deadline") & ~F.col("bad_candidate")
+    b = ballots.withColumn("_valid", valid)
+    first = b.filter("_valid").groupBy(*key).agg(F.min(order).alias("_first_valid"))
+    b = b.join(first, key, "left")
+    already = F.col("voted_before") | F.coalesce(F.col("_first_valid") < F.col(order), F.lit(False))
+    verdict = (
+        F.when(F.col("wrong_state"), "WRONG_STATE")
+        .when(~F.col("whitelisted"), "NOT_WHITELISTED")
+        .when(already, "ALREADY_VOTED")
+        .when(F.col("past_deadline"), "PAST_DEADLINE")
+        .when(F.col("bad_candidate"), "BAD_CANDIDATE")
+        .otherwise("ACCEPTED")
+    )
+    return b.withColumn("verdict", verdict).drop("_valid", "_first_valid")

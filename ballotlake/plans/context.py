@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.operators import results, rounds
 from ballotlake.operators.asof import attach_round
-from ballotlake.session import configure, small_side
+from ballotlake.session import configure, materialize, small_side
 from ballotlake.sources.logs import (
     DEPLOYMENT_KEY, decode_logs, event_log, known_deployments, voting_deployments,
 )
@@ -55,8 +55,13 @@ class ElectionLog:
 
     @cached_property
     def attached(self) -> DataFrame:
-        """Voting events with the round and state in force at each position."""
-        return attach_round(self.voting_events, self.voting_events)
+        """Voting events with the round and state in force at each position.
+
+        Materialized once into the shared checkpoint folder: every report of
+        a job reads this attributed log, so the decode and the as-of join
+        run a single time per job instead of once per branch of the plan.
+        """
+        return materialize(attach_round(self.voting_events, self.voting_events))
 
     @cached_property
     def rounds(self) -> DataFrame:

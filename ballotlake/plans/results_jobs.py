@@ -6,7 +6,13 @@ tables and returns the result DataFrame without running it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ballotlake.functions import clock
+from ballotlake.functions.addresses import short_address
 
 from ballotlake.operators import results, rounds
 from ballotlake.plans.context import ElectionLog
@@ -73,3 +79,25 @@ def run_election_summary(spark: SparkSession, root: str) -> DataFrame:
 def run_recent_elections(spark: SparkSession, root: str) -> DataFrame:
     """Election summaries newest first."""
     return results.recent_elections(election_summary_of(ElectionLog(spark, root)))
+
+
+STATUS_BOARD_AS_OF = dt.datetime(2026, 9, 20, 12, 0, 0)
+
+
+def status_board(rounds_df: DataFrame, as_of: dt.datetime = STATUS_BOARD_AS_OF) -> DataFrame:
+    """Each round's status line at ``as_of``: active flag, countdown and short admin."""
+    left = clock.seconds_left(F.col("end_time"), F.lit(as_of).cast("timestamp"))
+    r = rounds_df.withColumn("left_s", left)
+    ls = F.col("left_s")
+    return r.select(
+        "chain_id", "contract_address", "round_id", "state",
+        ls.cast("bigint").alias("left_s"),
+        ((F.col("state") == "Voting") & F.coalesce(ls > 0, F.lit(False))).alias("is_active"),
+        clock.countdown(ls).alias("countdown"),
+        clock.hms(ls).alias("hms"),
+        short_address(F.col("admin_address")).alias("short_admin"),
+    )
+
+
+def run_status_board(spark: SparkSession, root: str, as_of: dt.datetime = STATUS_BOARD_AS_OF) -> DataFrame:
+    return status_board(ElectionLog(spark, root).rounds, as_of)

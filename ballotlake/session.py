@@ -31,15 +31,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write tables write them below this folder, never to a
-    machine-local path.
+    machine-local path. Only a local-mode session without the setting gets a
+    fresh folder of its own, since there the machine is the whole cluster.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
+            )
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="ballotlake-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path.rstrip("/")
 
 
@@ -59,6 +65,7 @@ def materialize(df: DataFrame) -> DataFrame:
     Used for small derived tables (round intervals, round facts) that several
     joins of one job read, so the large scans behind them run only once.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -69,3 +76,27 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     adaptive execution splitting skewed keys.
     """
     return F.broadcast(df) if fits(df, max_rows) else df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (mapInPandas, stateful streams).
+
+    The package is zipped once per application into the shared folder and
+    added with ``addPyFile``; on a cluster where it is installed already this
+    is harmless.
+    """
+    import os
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    here = os.path.dirname(os.path.abspath(__file__))
+    target = new_run_dir(spark, "package")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "ballotlake"), "zip", os.path.dirname(here), "ballotlake")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
