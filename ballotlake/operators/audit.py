@@ -20,7 +20,7 @@ from ballotlake.functions.abi import epoch_to_timestamp
 from ballotlake.functions.addresses import ZERO_ADDRESS, canon
 from ballotlake.operators.asof import attach_round, position
 from ballotlake.operators.rounds import ROUND_KEY
-from ballotlake.session import small_side
+from ballotlake.session import materialize, small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY
 
 CALL_KEY = ["chain_id", "block_number", "tx_index"]
@@ -165,7 +165,8 @@ def judge_calls(ctx: DataFrame) -> DataFrame:
 
 def audit_calls(calls: DataFrame, voting_deployments: DataFrame, attached: DataFrame) -> DataFrame:
     """Every distinct call to a voting contract with its verdict (call_audit rows and context)."""
-    return judge_calls(call_context(voting_calls(calls, voting_deployments), attached))
+    ctx = materialize(call_context(voting_calls(calls, voting_deployments), attached))
+    return judge_calls(ctx)
 
 
 def call_audit(judged: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def resolve_durations(requests: DataFrame) -> DataFrame:
     """Typed minutes -> seconds; null, zero or non-numeric means 5 minutes."""
     is_number, minutes = read_number(F.col("minutes"))
     default = F.col("minutes").isNull() | ~is_number | (minutes == 0)
-    too_large = is_number & minutes.isNull()
+    too_large = F.coalesce(is_number & minutes.isNull(), F.lit(False))
     seconds = F.when(default & ~too_large, F.lit(300).cast("decimal(38,9)")).otherwise(
         F.try_multiply(minutes, F.lit(60).cast("decimal(38,9)"))
     )

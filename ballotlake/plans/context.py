@@ -49,19 +49,18 @@ class ElectionLog:
 
     @cached_property
     def voting_events(self) -> DataFrame:
-        """OK event-log rows of multi-round voting deployments."""
+        """OK event-log rows of multi-round voting deployments.
+
+        Materialized once into the shared checkpoint folder, so the decoding
+        runs a single time per job however many reports read the log.
+        """
         keys = small_side(self.voting_deployments.select(*DEPLOYMENT_KEY))
-        return self.events.join(keys, DEPLOYMENT_KEY, "left_semi")
+        return materialize(self.events.join(keys, DEPLOYMENT_KEY, "left_semi"))
 
     @cached_property
     def attached(self) -> DataFrame:
-        """Voting events with the round and state in force at each position.
-
-        Materialized once into the shared checkpoint folder: every report of
-        a job reads this attributed log, so the decode and the as-of join
-        run a single time per job instead of once per branch of the plan.
-        """
-        return materialize(attach_round(self.voting_events, self.voting_events))
+        """Voting events with the round and state in force at each position."""
+        return attach_round(self.voting_events, self.voting_events)
 
     @cached_property
     def rounds(self) -> DataFrame:

@@ -34,18 +34,18 @@ SELECT observation_id,
   CASE WHEN enabled = FALSE THEN 'LOCK_OFF'
        WHEN locked IS NULL OR locked = '' THEN 'FIRST_USE'
        WHEN lower(locked) = lower(configured) THEN 'SAME'
-       WHEN list_contains(list_transform(previous, x -> lower(x)), lower(locked)) THEN 'MIGRATION'
+       WHEN list_contains(list_transform(previous, lambda x: lower(x)), lower(locked)) THEN 'MIGRATION'
        WHEN allow_override THEN 'OVERRIDE'
        ELSE 'BLOCKED' END AS outcome,
   CASE WHEN enabled = FALSE THEN locked
        WHEN locked IS NULL OR locked = '' THEN configured
        WHEN lower(locked) = lower(configured) THEN locked
-       WHEN list_contains(list_transform(previous, x -> lower(x)), lower(locked)) THEN configured
+       WHEN list_contains(list_transform(previous, lambda x: lower(x)), lower(locked)) THEN configured
        WHEN allow_override THEN configured
        ELSE locked END AS stored_after,
   (enabled IS DISTINCT FROM FALSE AND NOT (locked IS NULL OR locked = '')
    AND lower(locked) <> lower(configured)
-   AND NOT list_contains(list_transform(previous, x -> lower(x)), lower(locked))
+   AND NOT list_contains(list_transform(previous, lambda x: lower(x)), lower(locked))
    AND allow_override) AS override_cleared
 FROM observations
 """

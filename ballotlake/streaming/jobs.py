@@ -33,11 +33,19 @@ ROUND_SCHEMA = (
 
 def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the files of input table ``name`` with its declared schema."""
-    return (
-        spark.readStream.schema(INPUT_SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(root, name))
-    )
+    path = table_path(root, name)
+    folder, leaf = path.rsplit("/", 1)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if leaf.endswith(".parquet") and not _is_dir(path):
+        # A table stored as one file: stream the folder, keeping only that file.
+        return reader.option("pathGlobFilter", leaf).parquet(folder)
+    return reader.parquet(path)
+
+
+def _is_dir(path: str) -> bool:
+    import os
+
+    return os.path.isdir(path) if "://" not in path else True
 
 
 def _run(stream_writer, checkpoint: str) -> None:
