@@ -119,7 +119,7 @@ class Model:
 def surprise(docs: DataFrame, model: Model, folder: str) -> DataFrame:
     """doc_id, lang, n_bytes and total: the negative log-likelihood of every document."""
     spark = docs.sparkSession
-    head = model.runs[ORDER].orderBy(F.desc("n"), "run").limit(HEAD_ROWS).select("run", "p").toPandas().sort_values("run")
+    head = model.runs[ORDER].orderBy(F.desc("n"), "run").limit(HEAD_ROWS).select("run", "p").toArrow().sort_by("run")
     shared = spark.sparkContext.broadcast((head["run"].to_numpy(), -np.log(head["p"].to_numpy()).astype(np.float32)))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

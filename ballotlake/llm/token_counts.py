@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.llm.pieces import stretch_borders, token_folder
-from ballotlake.llm.text_arrays import span_hashes, texts_of
+from ballotlake.llm.text_arrays import span_hashes, text_bytes, texts_of
 from ballotlake.session import new_run_dir
 
 #: Documents whose pre-tokens are looked at for the common part, and the most that it holds.
-COMMON_DOCS, COMMON_ROWS = 16_000, 600_000
+COMMON_DOCS, COMMON_ROWS = 24_000, 1_000_000
 TOKEN_LIMIT = 512
 
 
@@ -38,15 +38,15 @@ def piece_counter(path: str) -> Callable[[list[str]], list[int]]:
 
 
 def pre_tokens(docs: DataFrame) -> DataFrame:
-    """Each distinct pre-token of every task, with its number of occurrences: key, word, n."""
+    """Distinct pre-tokens of each part of the texts, with their number of occurrences: word, n."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in texts_of(batches, "text"):
             borders = stretch_borders(data, offsets)
-            keys, first, n = np.unique(span_hashes(data, borders[:-1], borders[1:]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), spans(data, borders[:-1][first], borders[1:][first]), pa.array(n)], ["key", "word", "n"])
+            _, first, n = np.unique(span_hashes(data, borders[:-1], borders[1:]), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([spans(data, borders[:-1][first], borders[1:][first]), pa.array(n)], ["word", "n"])
 
-    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(rows, "key long, word string, n long")
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(rows, "word string, n long")
 
 
 def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -58,14 +58,25 @@ def spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def count_pieces(words: DataFrame, path: str) -> DataFrame:
-    """key and pieces for rows of distinct pre-tokens."""
+    """The distinct pre-tokens (column word) with their number of pieces."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = piece_counter(path)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count(batch.column(1).to_pylist()), pa.int64())], ["key", "pieces"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(count(batch.column(0).to_pylist()), pa.int64())], ["word", "pieces"])
 
-    return words.select("key", "word").mapInArrow(rows, "key long, pieces long")
+    return words.select("word").mapInArrow(rows, "word string, pieces long")
+
+
+def lookup(pieces: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of at most COMMON_ROWS pre-tokens, and their pieces."""
+    table = pieces.toArrow().combine_chunks()
+    if not table.num_rows:
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    data, offsets = text_bytes(table.column("word").combine_chunks() if table.column("word").num_chunks != 1 else table.column("word").chunk(0))
+    keys = span_hashes(data, offsets[:-1], offsets[1:]).view(np.int64)
+    order = np.argsort(keys)
+    return keys[order], table.column("pieces").to_numpy().astype(np.int32)[order]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -73,10 +84,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
     spark = docs.sparkSession
     folder = new_run_dir(spark, "token_counts")
     some = docs.select("doc_id").filter("doc_id IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(COMMON_DOCS)
-    seen = pre_tokens(docs.join(F.broadcast(some), "doc_id", "left_semi")).groupBy("key").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
-    common = count_pieces(seen.orderBy(F.desc("n"), "key").limit(COMMON_ROWS).repartition("key"), tokenizer_file).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((common["key"].to_numpy(), common["pieces"].to_numpy().astype(np.int32)))
-    names = ["row", "doc_id", "n_bytes", "key", "word", "n"]
+    seen = pre_tokens(docs.join(F.broadcast(some), "doc_id", "left_semi")).groupBy("word").agg(F.sum("n").alias("n"))
+    common = seen.orderBy(F.desc("n"), "word").limit(COMMON_ROWS).repartition("word")
+    shared = spark.sparkContext.broadcast(lookup(count_pieces(common, tokenizer_file)))
+    names = ["row", "doc_id", "n_bytes", "word", "n"]
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_keys, known_pieces = shared.value
@@ -91,7 +102,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
             cut = np.searchsorted(borders, offsets)
             ids = row + np.arange(m)
             row += m
-            yield pa.RecordBatch.from_arrays([pa.array(ids), part.column(0), pa.array(np.diff(offsets)), pa.nulls(m, pa.int64()), pa.nulls(m, pa.string()), pa.array(np.diff(total[cut]))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), part.column(0), pa.array(np.diff(offsets)), pa.nulls(m, pa.string()), pa.array(np.diff(total[cut]))], names)
             rest = np.flatnonzero(~known)
             of = np.searchsorted(cut, rest, "right") - 1
             order = np.lexsort((keys[rest], of))
@@ -101,16 +112,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
             new = np.flatnonzero(new)
             pick, k = rest[new], len(new)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[of[new]]), pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), pa.array(keys[pick]), spans(data, borders[:-1][pick], borders[1:][pick]), pa.array(np.diff(np.append(new, len(rest))))], names
+                [pa.array(ids[of[new]]), pa.nulls(k, pa.int64()), pa.nulls(k, pa.int64()), spans(data, borders[:-1][pick], borders[1:][pick]), pa.array(np.diff(np.append(new, len(rest))))], names
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
-    texts.mapInArrow(rows, "row long, doc_id long, n_bytes long, key long, word string, n long").write.parquet(f"{folder}/frequencies")
+    texts.mapInArrow(rows, "row long, doc_id long, n_bytes long, word string, n long").write.parquet(f"{folder}/frequencies")
     found = spark.read.parquet(f"{folder}/frequencies")
-    rest = found.filter("key IS NOT NULL")
-    pieces = count_pieces(rest.groupBy("key").agg(F.first("word").alias("word")), tokenizer_file)
-    more = rest.select("row", "key", "n").join(pieces, "key").groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("more"))
-    out = found.filter("key IS NULL").join(more, "row", "left").withColumn("n_tokens", F.col("n") + F.coalesce("more", F.lit(0)))
+    rest = found.filter("word IS NOT NULL").select("row", "word", "n")
+    more = rest.join(count_pieces(rest.select("word").distinct(), tokenizer_file), "word").groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("more"))
+    out = found.filter("word IS NULL").join(more, "row", "left").withColumn("n_tokens", F.col("n") + F.coalesce("more", F.lit(0)))
     return out.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
