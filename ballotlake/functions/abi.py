@@ -46,19 +46,19 @@ def word_at_byte(data: Column, byte_offset: Column) -> Column:
 
 def uint63(word: Column) -> Column:
     """The unsigned integer of a 64-digit hex word when it fits 63 bits, else null."""
-    fits = word.rlike("^0{48}[0-7][0-9a-fA-F]{15}$")
+    fits = word.rlike("^0{48}[0-7][0-9a-fA-F]{15}\\z")
     return F.when(fits, F.conv(F.substring(word, 49, 16), 16, 10).cast("bigint"))
 
 
 def topic_word(topic: Column) -> Column:
     """The 64 hex digits of a well-formed topic, else null."""
-    return F.when(topic.rlike("^0x[0-9a-fA-F]{64}$"), F.substring(topic, 3, 64))
+    return F.when(topic.rlike("^0x[0-9a-fA-F]{64}\\z"), F.substring(topic, 3, 64))
 
 
 def topic_address(topic: Column) -> Column:
     """The lower-case address held in an indexed address topic (24 leading zero digits)."""
     return F.when(
-        topic.rlike("^0x0{24}[0-9a-fA-F]{40}$"),
+        topic.rlike("^0x0{24}[0-9a-fA-F]{40}\\z"),
         F.concat(F.lit("0x"), F.lower(F.substring(topic, 27, 40))),
     )
 
@@ -73,14 +73,14 @@ def epoch_to_timestamp(seconds: Column) -> Column:
 def data_byte_length(data: Column) -> Column:
     """Byte length of a data blob made of whole 32-byte words, else null."""
     n_hex = F.length(data) - 2
-    whole = data.rlike("^0x[0-9a-fA-F]*$") & (n_hex % 64 == 0)
+    whole = data.rlike("^0x[0-9a-fA-F]*\\z") & (n_hex % 64 == 0)
     return F.when(whole, (n_hex / 2).cast("bigint"))
 
 
 def abi_string_length(data: Column, offset: Column, n_bytes: Column) -> Column:
     """Length word of a dynamic string at ``offset``; null when the bytes overrun the blob."""
     length = uint63(word_at_byte(data, offset))
-    return F.when(offset + 32 + length <= n_bytes, length)
+    return F.when(length <= n_bytes - 32 - offset, length)
 
 
 def abi_string_text(data: Column, offset: Column, length: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 ZERO_ADDRESS = "0x" + "0" * 40
 
-ADDRESS_PATTERN = "^0x[0-9a-fA-F]{40}$"
+ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}\z"
 
 
 def canon(address: Column) -> Column:

@@ -30,12 +30,19 @@ def read_number(text: Column, scale: int = 9) -> tuple[Column, Column]:
     """Read typed text as a number: ``(is_number, value)``.
 
     Surrounding white space is ignored and empty text counts as 0. ``value`` is
-    an exact decimal, null when the number is too large to hold.
+    exact: it is null when the number is too large to hold or has more than
+    ``scale`` decimals, so it is never rounded.
     """
     t = trim_all(text)
     is_number = (t == "") | t.rlike(NUMBER_PATTERN)
-    value = F.when(t == "", F.lit(0).cast(f"decimal(38,{scale})")).otherwise(
-        t.try_cast(f"decimal(38,{scale})")
+    digits = F.regexp_extract(t, r"^[+-]?([0-9.]*)", 1)
+    power = F.regexp_extract(t, r"[eE]([+-]?[0-9]+)\z", 1)
+    power = F.when(power == "", F.lit(0)).otherwise(power.try_cast("int"))
+    fraction = F.when(digits.contains("."), F.length(F.substring_index(digits, ".", -1))).otherwise(0)
+    plain = F.regexp_replace(digits, "[.]", "")
+    decimals = fraction - F.length(F.regexp_extract(plain, r"(0*)\z", 1)) - power
+    value = F.when(~digits.rlike("[1-9]"), F.lit(0).cast(f"decimal(38,{scale})")).when(
+        decimals <= scale, t.try_cast(f"decimal(38,{scale})")
     )
     return is_number, F.when(is_number, value)
 

@@ -17,7 +17,7 @@ from ballotlake.operators.rounds import ROUND_KEY
 from ballotlake.session import small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY
 
-STATUS_DEFAULT_AS_OF = dt.datetime(2026, 10, 1, 0, 0, 0)
+STATUS_DEFAULT_AS_OF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 
 def resolve_probes(probes: DataFrame, rounds: DataFrame) -> DataFrame:

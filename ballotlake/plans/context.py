@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotlake.functions.abi import EVENT_TOPICS
 from ballotlake.operators import results, rounds
 from ballotlake.operators.asof import attach_round
 from ballotlake.session import configure, materialize, small_side
@@ -44,8 +45,9 @@ class ElectionLog:
 
     @cached_property
     def events(self) -> DataFrame:
-        """OK event-log rows of every known deployment."""
-        return event_log(self.decoded)
+        """OK event-log rows of every known deployment; other events are dropped before decoding."""
+        voting = F.lower(F.get("topics", F.lit(0))).isin(*EVENT_TOPICS.values())
+        return event_log(decode_logs(self.tables.raw_logs.filter(voting), self.tables.deployments))
 
     @cached_property
     def voting_events(self) -> DataFrame:

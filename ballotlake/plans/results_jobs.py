@@ -81,7 +81,7 @@ def run_recent_elections(spark: SparkSession, root: str) -> DataFrame:
     return results.recent_elections(election_summary_of(ElectionLog(spark, root)))
 
 
-STATUS_BOARD_AS_OF = dt.datetime(2026, 9, 20, 12, 0, 0)
+STATUS_BOARD_AS_OF = dt.datetime(2026, 9, 20, 12, tzinfo=dt.timezone.utc)
 
 
 def status_board(rounds_df: DataFrame, as_of: dt.datetime = STATUS_BOARD_AS_OF) -> DataFrame:

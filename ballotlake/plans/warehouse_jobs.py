@@ -21,15 +21,15 @@ from ballotlake.operators import results, rounds as rounds_op, warehouse as wh
 from ballotlake.operators.intake import decode_round_snapshots
 from ballotlake.plans.context import ElectionLog
 from ballotlake.session import new_run_dir, small_side
-from ballotlake.sources.logs import DEPLOYMENT_KEY, quarantine, scan_logs
+from ballotlake.sources.logs import DEPLOYMENT_KEY, LOG_POSITION, quarantine, scan_logs
 from ballotlake.sources.ranges import (
     ParquetLogNode, cursors, extract_logs, log_chunk_plan, pending_ranges,
 )
 from ballotlake.sources.snapshots import first_per_candidate, latest_snapshots, load_candidate_snapshot
-from ballotlake.sources.store import Warehouse, new_load_id
+from ballotlake.sources.store import SNAPSHOT_TABLES, Warehouse, new_load_id
 from ballotlake.sources.tables import table_path
 
-PURGE_DEFAULT_CUTOFF = dt.datetime(2026, 9, 15, 0, 0, 0)
+PURGE_DEFAULT_CUTOFF = dt.datetime(2026, 9, 15, tzinfo=dt.timezone.utc)
 
 REPORT_COLUMNS = [
     "election_id", "chain_id", "contract_address", "round_id", "state", "candidate_count",
@@ -38,16 +38,24 @@ REPORT_COLUMNS = [
 
 
 class LoadInputs(ElectionLog):
-    """An election log plus the cursors, heads and snapshots of one load."""
+    """An election log plus the cursors, heads and snapshots of one load.
+
+    The cursors are those of the input folder, or ``sync_state`` when given: a
+    later load passes the ones that the warehouse itself holds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, sync_state: DataFrame | None = None):
+        super().__init__(spark, root)
+        self.sync_state = self.tables.sync_state if sync_state is None else sync_state
 
     @property
     def ranges(self) -> DataFrame:
         t = self.tables
-        return pending_ranges(t.deployments, t.heads, t.sync_state)
+        return pending_ranges(t.deployments, t.heads, self.sync_state)
 
     @property
     def cursors(self) -> DataFrame:
-        return cursors(self.tables.sync_state)
+        return cursors(self.sync_state)
 
     @property
     def latest_snapshots(self) -> DataFrame:
@@ -89,13 +97,16 @@ def full_tables(log: ElectionLog) -> dict[str, DataFrame]:
 
 
 def _seed_if_empty(store: Warehouse, log: LoadInputs, load_id: str) -> None:
-    if store.read("rounds") is not None:
+    """Fill each table that an unfinished first load hasn't reached; a finished load has cursors."""
+    if store.read("sync_state") is not None:
         return
     seed = seed_tables(log)
-    for name in ("rounds", "candidates"):
-        store.write_snapshot(name, seed[name], load_id + "-seed")
-    for name in ("whitelist", "votes", "event_log"):
-        store.append(name, seed[name])
+    for name in ("rounds", "candidates", "whitelist", "votes", "event_log"):
+        if store.read(name) is None:
+            if name in SNAPSHOT_TABLES:
+                store.write_snapshot(name, seed[name], load_id)
+            else:
+                store.append(name, seed[name])
 
 
 def sync_warehouse(log: LoadInputs, store: Warehouse, load_id: str | None = None) -> LoadResult:
@@ -104,10 +115,11 @@ def sync_warehouse(log: LoadInputs, store: Warehouse, load_id: str | None = None
     _seed_if_empty(store, log, load_id)
     ranges = log.ranges
     # 1. Rows that fail decoding are kept aside with their reason.
-    store.append("quarantine", wh.in_ranges(quarantine(log.decoded), ranges))
+    bad = wh.in_ranges(quarantine(log.decoded), ranges)
+    store.append("quarantine", bad.join(store.table("quarantine").select(*LOG_POSITION), LOG_POSITION, "left_anti"))
     # 2. Round state read from the contracts.
     updates = wh.round_updates(log.latest_snapshots, log.voting_deployments)
-    store.write_snapshot("rounds", wh.upsert_rounds(store.read("rounds"), updates), load_id)
+    store.write_snapshot("rounds", wh.upsert_rounds(store.table("rounds"), updates), load_id)
     # 3. Candidates of every snapshotted round are replaced by the snapshot's.
     snap = first_per_candidate(load_candidate_snapshot(
         log.latest_snapshots.join(small_side(log.voting_deployments.select(*DEPLOYMENT_KEY)), DEPLOYMENT_KEY,
@@ -115,7 +127,7 @@ def sync_warehouse(log: LoadInputs, store: Warehouse, load_id: str | None = None
     ))
     scope = updates.select(*rounds_op.ROUND_KEY)
     store.write_snapshot(
-        "candidates", wh.replace_candidates(store.read("candidates"), snap, scope), load_id
+        "candidates", wh.replace_candidates(store.table("candidates"), snap, scope), load_id
     )
     # 4. New registrations, votes and audit-log rows of the pending ranges.
     new = wh.in_ranges(log.attached, ranges)
@@ -128,9 +140,9 @@ def sync_warehouse(log: LoadInputs, store: Warehouse, load_id: str | None = None
          wh.WHITELIST_COLUMNS),
         ("votes", wh.vote_rows(new), rounds_op.ROUND_KEY + ["voter"], wh.VOTE_COLUMNS),
     ):
-        added, _ = wh.append_keyed(store.read(name), rows, key, cols)
+        added, _ = wh.append_keyed(store.table(name), rows, key, cols)
         store.append(name, added)
-    added, _ = wh.append_event_log(store.read("event_log"), wh.event_log_rows(new))
+    added, _ = wh.append_event_log(store.table("event_log"), wh.event_log_rows(new))
     store.append("event_log", added)
     # 5. The cursor moves last, so a failed load is simply run again.
     store.write_snapshot("sync_state", wh.advance_cursors(log.cursors, ranges), load_id)
@@ -164,7 +176,7 @@ def rebuild_warehouse(log: ElectionLog, store: Warehouse, load_id: str | None =
         store.write_snapshot(name, tables[name], load_id)
     for name in ("whitelist", "votes", "event_log"):
         store.append(name, tables[name])
-    return store.read("rounds").select(*rounds_op.ROUND_COLUMNS)
+    return store.table("rounds").select(*rounds_op.ROUND_COLUMNS)
 
 
 def _synced(spark: SparkSession, root: str) -> LoadResult:
@@ -178,27 +190,27 @@ def run_sync_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_upsert_rounds(spark: SparkSession, root: str) -> DataFrame:
-    return _synced(spark, root).warehouse.read("rounds").select(*rounds_op.ROUND_COLUMNS)
+    return _synced(spark, root).warehouse.table("rounds").select(*rounds_op.ROUND_COLUMNS)
 
 
 def run_replace_candidates(spark: SparkSession, root: str) -> DataFrame:
-    return _synced(spark, root).warehouse.read("candidates").select(*wh.CANDIDATE_COLUMNS)
+    return _synced(spark, root).warehouse.table("candidates").select(*wh.CANDIDATE_COLUMNS)
 
 
 def run_append_whitelist(spark: SparkSession, root: str) -> DataFrame:
-    return _synced(spark, root).warehouse.read("whitelist").select(*wh.WHITELIST_COLUMNS)
+    return _synced(spark, root).warehouse.table("whitelist").select(*wh.WHITELIST_COLUMNS)
 
 
 def run_append_votes(spark: SparkSession, root: str) -> DataFrame:
-    return _synced(spark, root).warehouse.read("votes").select(*wh.VOTE_COLUMNS)
+    return _synced(spark, root).warehouse.table("votes").select(*wh.VOTE_COLUMNS)
 
 
 def run_append_event_log(spark: SparkSession, root: str) -> DataFrame:
-    return _synced(spark, root).warehouse.read("event_log").select(*wh.EVENT_LOG_COLUMNS)
+    return _synced(spark, root).warehouse.table("event_log").select(*wh.EVENT_LOG_COLUMNS)
 
 
 def run_advance_cursors(spark: SparkSession, root: str) -> DataFrame:
-    return _synced(spark, root).warehouse.read("sync_state").select(*wh.SYNC_STATE_COLUMNS)
+    return _synced(spark, root).warehouse.table("sync_state").select(*wh.SYNC_STATE_COLUMNS)
 
 
 def run_rebuild_warehouse(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +228,7 @@ def run_purge_rounds(spark: SparkSession, root: str, cutoff: dt.datetime = PURGE
     """Remove Ended rounds older than ``cutoff`` with their children; report row counts."""
     store = _rebuilt(spark, root)
     names = ["rounds", "candidates", "whitelist", "votes", "event_log"]
-    before = {n: store.read(n) for n in names}
+    before = {n: store.table(n) for n in names}
     rounds_df = before["rounds"]
     doomed = rounds_df.filter(
         (F.col("state") == "Ended") & (F.col("ended_at") < F.lit(cutoff).cast("timestamp"))
@@ -231,7 +243,7 @@ def run_purge_rounds(spark: SparkSession, root: str, cutoff: dt.datetime = PURGE
     counts = []
     for n in names:
         b = before[n].count()
-        a = purged.read(n).count()
+        a = purged.table(n).count()
         counts.append((n, b, a, b - a))
     return spark.createDataFrame(
         counts, "table_name STRING, rows_before BIGINT, rows_after BIGINT, rows_removed BIGINT"
@@ -242,14 +254,14 @@ def run_find_orphans(spark: SparkSession, root: str) -> DataFrame:
     from ballotlake.operators.quality import find_orphans
 
     store = _synced(spark, root).warehouse
-    return find_orphans({n: store.read(n) for n in ("rounds", "candidates", "whitelist", "votes")})
+    return find_orphans({n: store.table(n) for n in ("rounds", "candidates", "whitelist", "votes")})
 
 
 def run_check_constraints(spark: SparkSession, root: str) -> DataFrame:
     from ballotlake.operators.quality import check_constraints
 
     store = _rebuilt(spark, root)
-    return check_constraints({n: store.read(n) for n in ("rounds", "candidates", "whitelist", "votes", "event_log")})
+    return check_constraints({n: store.table(n) for n in ("rounds", "candidates", "whitelist", "votes", "event_log")})
 
 
 def run_pending_ranges(spark: SparkSession, root: str) -> DataFrame:

@@ -78,8 +78,8 @@ def decode_logs(raw_logs: DataFrame, deployments: DataFrame) -> DataFrame:
     is_cand = ev == "CandidateAdded"
     # Stage 2: string offsets and lengths of CandidateAdded (two ABI strings).
     staged = staged.withColumns({
-        "_o_name": F.when(is_cand & (F.col("_w0") + 32 <= n_bytes), F.col("_w0")),
-        "_o_image": F.when(is_cand & (F.col("_w1") + 32 <= n_bytes), F.col("_w1")),
+        "_o_name": F.when(is_cand & (F.col("_w0") <= n_bytes - 32), F.col("_w0")),
+        "_o_image": F.when(is_cand & (F.col("_w1") <= n_bytes - 32), F.col("_w1")),
     })
     staged = staged.withColumns({
         "_l_name": abi.abi_string_length(data, F.col("_o_name"), n_bytes),

@@ -5,7 +5,8 @@ appends its new rows as new files. Small tables (rounds, candidates,
 sync_state) are written whole by each load into a new ``load=<id>``
 partition; readers take the latest load. Nothing is overwritten in place, so
 a load that fails half-way leaves every earlier version readable, and a rerun
-simply writes a newer version.
+simply writes a newer version. Versions are numbered, and one counts only once
+its commit record is written.
 """
 
 from __future__ import annotations
@@ -36,6 +37,40 @@ def new_load_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
 
 
+#: Declared columns, so that a table without rows can be read too.
+TABLE_SCHEMAS = {
+    "rounds": (
+        "election_id STRING, chain_id BIGINT, contract_address STRING, round_id BIGINT, admin_address STRING, "
+        "state STRING, created_at TIMESTAMP, start_time TIMESTAMP, end_time TIMESTAMP, ended_at TIMESTAMP, "
+        "candidate_count BIGINT"
+    ),
+    "candidates": (
+        "chain_id BIGINT, contract_address STRING, round_id BIGINT, candidate_id BIGINT, name STRING, "
+        "image STRING, vote_count BIGINT"
+    ),
+    "whitelist": (
+        "chain_id BIGINT, contract_address STRING, round_id BIGINT, wallet STRING, registered_by STRING, "
+        "registered_at TIMESTAMP"
+    ),
+    "votes": (
+        "chain_id BIGINT, contract_address STRING, round_id BIGINT, voter STRING, candidate_id BIGINT, "
+        "tx_hash STRING, block_number BIGINT, voted_at TIMESTAMP"
+    ),
+    "event_log": (
+        "chain_id BIGINT, contract_address STRING, block_number BIGINT, tx_index INT, log_index INT, "
+        "tx_hash STRING, block_time TIMESTAMP, round_id BIGINT, event_name STRING, payload_json STRING, "
+        "ingested_at TIMESTAMP"
+    ),
+    "sync_state": (
+        "chain_id BIGINT, contract_address STRING, last_scanned_block BIGINT, advanced BOOLEAN, updated_at TIMESTAMP"
+    ),
+    "quarantine": (
+        "chain_id BIGINT, contract_address STRING, block_number BIGINT, tx_index INT, log_index INT, "
+        "tx_hash STRING, block_time TIMESTAMP, status STRING"
+    ),
+}
+
+
 class Warehouse:
     """Tables below one folder."""
 
@@ -58,16 +93,35 @@ class Warehouse:
         if df is None:
             return None
         if name in SNAPSHOT_TABLES:
-            latest = df.agg(F.max("load")).first()[0]
-            df = df.filter(F.col("load") == latest).drop("load")
+            latest = self._latest(name)
+            if latest is None:
+                return None
+            path = f"{self.table_path(name)}/load={latest}"
+            df = self.spark.read.schema(df.drop("load").schema).parquet(path)
         if "block_range" in df.columns:
             df = df.drop("block_range")
         # Partition folders come back with inferred types; restore the declared ones.
         return df.withColumn("chain_id", F.col("chain_id").cast("bigint"))
 
+    def table(self, name: str) -> DataFrame:
+        """The current content of ``name``; without rows when it was never written."""
+        df = self.read(name)
+        return self.spark.createDataFrame([], TABLE_SCHEMAS[name]) if df is None else df
+
+    def _latest(self, name: str) -> str | None:
+        """The newest committed version of a small table."""
+        commits = self._read("commits")
+        if commits is None:
+            return None
+        return commits.filter(F.col("name") == name).agg(F.max("load")).first()[0]
+
     def write_snapshot(self, name: str, df: DataFrame, load_id: str) -> None:
-        """Write the whole new content of a small table as load ``load_id``."""
-        df.write.mode("errorifexists").parquet(f"{self.table_path(name)}/load={load_id}")
+        """Write the whole new content of a small table as its next version, made by ``load_id``."""
+        number = int((self._latest(name) or "0").split("-")[0]) + 1
+        load = f"{number:09d}-{load_id}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.table_path(name)}/load={load}")
+        commit = self.spark.range(1).select(F.lit(name).alias("name"), F.lit(load).alias("load"))
+        commit.coalesce(1).write.mode("append").parquet(self.table_path("commits"))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append new rows of a large table, partitioned for pruning."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ballotlake.operators import audit, results, rounds as rounds_op, warehouse as wh
-from ballotlake.operators.asof import attach_round, position
+from ballotlake.operators.asof import attach_round
 from ballotlake.session import configure, new_run_dir, ship_package, small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY, LOG_POSITION, decode_logs, event_log, voting_deployments
 from ballotlake.sources.store import Warehouse
@@ -36,16 +36,16 @@ def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     path = table_path(root, name)
     folder, leaf = path.rsplit("/", 1)
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    if leaf.endswith(".parquet") and not _is_dir(path):
+    if leaf.endswith(".parquet") and _is_file(spark, path):
         # A table stored as one file: stream the folder, keeping only that file.
         return reader.option("pathGlobFilter", leaf).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_dir(path: str) -> bool:
-    import os
-
-    return os.path.isdir(path) if "://" not in path else True
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a table is one file, on whatever file system Spark finds it."""
+    found = spark.read.format("binaryFile").load(path).select("path").first()  # lists, without reading contents
+    return found is not None and found["path"].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[1])
 
 
 def _run(stream_writer, checkpoint: str) -> None:
@@ -81,14 +81,14 @@ class ConfirmedLoader:
         fresh = fresh.checkpoint(eager=True)
         if fresh.isEmpty():
             return
-        store.append("released", fresh)
-        self.refresh(fresh)
+        self.refresh(fresh, released)
+        store.append("released", fresh)  # last, so that a batch stopped before it is done anew
 
-    def refresh(self, fresh: DataFrame) -> None:
+    def refresh(self, fresh: DataFrame, released: DataFrame | None) -> None:
         """Recompute the warehouse tables of the deployments this batch touched."""
         store = self.store
         touched = fresh.select(*DEPLOYMENT_KEY).distinct()
-        events = store.read("released").join(small_side(touched), DEPLOYMENT_KEY, "left_semi")
+        events = fresh if released is None else released.join(small_side(touched), DEPLOYMENT_KEY, "left_semi").unionByName(fresh)
         attached = attach_round(events, events)
         deployments = voting_deployments(self.tables.deployments)
         new_rounds = rounds_op.build_rounds(attached, deployments)
@@ -190,9 +190,8 @@ def run_live_tally(spark: SparkSession, root: str) -> DataFrame:
         fresh = fresh.checkpoint(eager=True)
         if fresh.isEmpty():
             return
-        store.append("events", fresh)
         touched = small_side(fresh.select(*DEPLOYMENT_KEY).distinct())
-        events = store.read("events").join(touched, DEPLOYMENT_KEY, "left_semi")
+        events = fresh if seen is None else seen.join(touched, DEPLOYMENT_KEY, "left_semi").unionByName(fresh)
         attached = attach_round(events, events)
         counts = results.tally(results.round_candidates(attached), results.round_votes(attached))
         built = rounds_op.build_rounds(attached, tables.deployments)
@@ -204,14 +203,15 @@ def run_live_tally(spark: SparkSession, root: str) -> DataFrame:
         old = store.read("candidates")
         kept = None if old is None else old.join(touched, DEPLOYMENT_KEY, "left_anti")
         store.write_snapshot("candidates", scored if kept is None else kept.unionByName(scored), _stamp())
+        store.append("events", fresh)  # last, so that a batch stopped before it is done anew
 
     _run(read_stream(spark, root, "raw_logs").writeStream.foreachBatch(upsert), base + "/checkpoint")
     out = store.read("candidates")
     return out.select(*results.TALLY_KEY, "vote_count", "is_leader")
 
 
-# State of one (round, wallet) across batches: has it voted, and when did its round end.
-VOTED_STATE = "voted BOOLEAN"
+# State of one (round, wallet) across batches: has it voted, and which of its calls were judged.
+VOTED_STATE = "voted BOOLEAN, judged ARRAY<STRING>"
 BALLOT_OUT = (
     "chain_id BIGINT, contract_address STRING, block_number BIGINT, tx_index INT, tx_hash STRING, "
     "round_id BIGINT, voter STRING, candidate_id BIGINT, verdict STRING"
@@ -219,11 +219,13 @@ BALLOT_OUT = (
 
 
 def _judge_wallet(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Ballots of one round and wallet in position order, remembering a cast vote."""
-    voted = bool(state.get[0]) if state.exists else False
+    """Ballots of one round and wallet in position order, remembering a cast vote; repeated calls count once."""
+    voted, judged = (bool(state.get[0]), list(state.get[1])) if state.exists else (False, [])
     batch = pd.concat(list(frames)).sort_values(["block_number", "tx_index"])
+    places = batch["block_number"].astype(str) + ":" + batch["tx_index"].astype(str)
+    new = ~(places.duplicated() | places.isin(judged))
+    batch, judged = batch[new], judged + places[new].tolist()
     verdicts = []
-    ended = False
     for row in batch.itertuples(index=False):
         if row.wrong_state:
             v = "WRONG_STATE"
@@ -238,13 +240,9 @@ def _judge_wallet(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
         else:
             v = "ACCEPTED"
             voted = True
-        ended = ended or bool(row.round_ended)
         verdicts.append(v)
     out = batch.assign(verdict=verdicts)
-    if ended:
-        state.remove()
-    else:
-        state.update((voted,))
+    state.update((voted, judged))
     yield out[["chain_id", "contract_address", "block_number", "tx_index", "tx_hash", "round_id", "voter",
                "candidate_id", "verdict"]]
 
@@ -260,15 +258,9 @@ def stream_ballot_audit(spark: SparkSession, root: str, out_path: str, checkpoin
     calls = read_stream(spark, root, "calls").filter(F.col("method") == "vote")
     calls = (
         calls.withColumn("contract_address", F.lower("contract_address")).withColumn("sender", F.lower("sender"))
-        .withWatermark("block_time", "3650 days")
-        .dropDuplicatesWithinWatermark(audit.CALL_KEY)
         .join(small_side(deployments.select(*DEPLOYMENT_KEY, "admin_address")), DEPLOYMENT_KEY, "inner")
     )
     ctx = audit.call_context(calls.withColumn("is_admin", F.col("sender") == F.col("admin_address")), attached)
-    ended = attached.filter(F.col("event_name") == "ElectionEnded").groupBy(*rounds_op.ROUND_KEY).agg(
-        F.min(position()).alias("_ended_at")
-    )
-    ctx = ctx.join(small_side(ended), rounds_op.ROUND_KEY, "left")
     state = F.col("state")
     cid = F.col("candidate_id")
     flags = ctx.select(
@@ -279,7 +271,6 @@ def stream_ballot_audit(spark: SparkSession, root: str, out_path: str, checkpoin
         F.coalesce(F.col("first_voted") < F.col("_pos"), F.lit(False)).alias("voted_by_log"),
         F.coalesce(F.col("block_time") > F.col("deadline"), F.lit(False)).alias("past_deadline"),
         (cid.isNull() | (cid < 1) | (cid > F.coalesce(F.col("n_candidates"), F.lit(0)))).alias("bad_candidate"),
-        F.coalesce(F.col("_ended_at") < F.col("_pos"), F.lit(False)).alias("round_ended"),
     )
     judged = flags.groupBy("chain_id", "contract_address", "round_id", "wallet").applyInPandasWithState(
         _judge_wallet, BALLOT_OUT, VOTED_STATE, "append", GroupStateTimeout.NoTimeout
