@@ -15,7 +15,7 @@ import numpy as np
 from ballotlake.llm.text_arrays import IS_SPACE, byte_flags, find_words, span_hashes
 
 #: Distinct stretches whose ids a worker remembers; beyond it, it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Bytes that begin white space outside SPACES, and what may follow them.
 _RARE_FIRST = byte_flags(b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")
 _RARE_SPACES = {0xC285, 0xC2A0, 0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080}
