@@ -6,8 +6,10 @@ or before it. Windowing all rows of a contract would send a whole contract to
 one task, so only the few lifecycle rows (created / started / ended) are
 windowed. They become intervals ``(from_pos, to_pos]`` of constant
 (round, state), which are joined back to the rows on the deployment plus a
-block bucket, so a contract's rows spread over many tasks. The open-ended last
-interval of each deployment is joined on the deployment alone.
+block bucket, so a contract's rows spread over many tasks. Buckets are as wide
+as the deployment's intervals are on average, so their number follows the
+lifecycle rows and not the length of the chain. The open-ended last interval of
+each deployment is joined on the deployment alone.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from ballotlake.session import materialize, small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY, LIFECYCLE_EVENTS
 
-# Blocks per bucket of the interval join key.
+# Least number of blocks per bucket of the interval join key.
 BUCKET_BLOCKS = 4096
 
 POSITION_COLUMNS = ["block_number", "tx_index", "log_index"]
@@ -57,8 +59,8 @@ def round_timeline(events: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(block: F.Column, bucket_blocks: int) -> F.Column:
-    return F.floor(block / F.lit(bucket_blocks)).cast("bigint")
+def _bucket(block: F.Column, width: F.Column) -> F.Column:
+    return F.floor(block / width).cast("bigint")
 
 
 def attach_round(
@@ -71,14 +73,18 @@ def attach_round(
     the first creation of their deployment get nulls. One output row per input
     row.
     """
-    timeline = materialize(round_timeline(events))
+    whole = Window.partitionBy(*DEPLOYMENT_KEY)
+    block = F.col("from_pos.block_number")
+    mean_length = F.ceil((F.max(block).over(whole) - F.min(block).over(whole)) / F.count("*").over(whole))
+    width = F.greatest(F.lit(bucket_blocks).cast("bigint"), mean_length)
+    timeline = materialize(round_timeline(events).withColumn("width", width))
     bounded = timeline.filter(F.col("to_pos").isNotNull()).select(
         F.col("chain_id").alias("_b_chain"),
         F.col("contract_address").alias("_b_contract"),
         F.explode(
             F.sequence(
-                _bucket(F.col("from_pos.block_number"), bucket_blocks),
-                _bucket(F.col("to_pos.block_number"), bucket_blocks),
+                _bucket(F.col("from_pos.block_number"), F.col("width")),
+                _bucket(F.col("to_pos.block_number"), F.col("width")),
             )
         ).alias("_b_bucket"),
         F.col("from_pos").alias("_b_from"),
@@ -92,15 +98,18 @@ def attach_round(
         F.col("from_pos").alias("_t_from"),
         F.col("round_id").alias("_t_round"),
         F.col("state").alias("_t_state"),
+        F.col("width").alias("_t_width"),
     )
     bounded = small_side(bounded)
     tail = small_side(tail)
 
     has_event = "event_name" in rows.columns
     own_round = F.col("round_id") if "round_id" in rows.columns else F.lit(None)
-    r = rows.withColumn("_pos", position()).withColumn(
-        "_bucket", _bucket(F.col("block_number"), bucket_blocks)
-    )
+    r = rows.withColumn("_pos", position()).join(
+        tail,
+        (F.col("chain_id") == F.col("_t_chain")) & (F.col("contract_address") == F.col("_t_contract")),
+        "left",
+    ).withColumn("_bucket", _bucket(F.col("block_number"), F.col("_t_width")))
     r = r.join(
         bounded,
         (F.col("chain_id") == F.col("_b_chain"))
@@ -110,15 +119,9 @@ def attach_round(
         & (F.col("_pos") <= F.col("_b_to")),
         "left",
     )
-    r = r.join(
-        tail,
-        (F.col("chain_id") == F.col("_t_chain"))
-        & (F.col("contract_address") == F.col("_t_contract"))
-        & (F.col("_t_from") < F.col("_pos")),
-        "left",
-    )
+    in_tail = F.col("_t_from") < F.col("_pos")
     created = (F.col("event_name") == "ElectionCreated") if has_event else F.lit(False)
-    round_id = F.when(created, own_round).otherwise(F.coalesce("_b_round", "_t_round"))
-    state = F.when(created, F.lit("Created")).otherwise(F.coalesce("_b_state", "_t_state"))
+    round_id = F.when(created, own_round).otherwise(F.coalesce(F.col("_b_round"), F.when(in_tail, F.col("_t_round"))))
+    state = F.when(created, F.lit("Created")).otherwise(F.coalesce(F.col("_b_state"), F.when(in_tail, F.col("_t_state"))))
     keep = [c for c in rows.columns if c not in ("round_id", "state")]
     return r.select(*keep, round_id.cast("bigint").alias("round_id"), state.alias("state"))

@@ -111,20 +111,15 @@ def audit_contract_changes(observations: DataFrame) -> DataFrame:
 
 def classify_addresses(calls: DataFrame) -> DataFrame:
     """Label every address argument of every distinct call."""
-    c = calls.dropDuplicates(CALL_KEY)
-    keys = ["chain_id", "block_number", "tx_index"]
-    singles = [
-        c.select(*keys, F.lit(slot).alias("slot"), F.lit(None).cast("int").alias("element_index"),
-                 F.col(slot).alias("value"))
-        for slot in ("sender", "voter", "candidate_address")
-    ]
-    batch = c.select(*keys, F.lit("voters").alias("slot"),
-                     F.posexplode("voters").alias("element_index", "value"))
-    rows = singles[0]
-    for other in singles[1:] + [batch.withColumn("element_index", F.col("element_index").cast("int"))]:
-        rows = rows.unionByName(other)
-    rows = rows.filter(F.col("value").isNotNull())
-    return rows.withColumn("label", address_label(F.col("value")))
+
+    def argument(slot: str, index: F.Column, value: F.Column) -> F.Column:
+        return F.struct(F.lit(slot).alias("slot"), index.cast("int").alias("element_index"), value.alias("value"))
+
+    singles = F.array(*(argument(c, F.lit(None), F.col(c)) for c in ("sender", "voter", "candidate_address")))
+    batch = F.transform("voters", lambda address, index: argument("voters", index, address))
+    arguments = F.coalesce(F.concat(singles, batch), singles)  # most calls have no batch
+    rows = calls.dropDuplicates(CALL_KEY).select(*CALL_KEY, F.explode(arguments).alias("_a")).select(*CALL_KEY, "_a.*")
+    return rows.filter(F.col("value").isNotNull()).withColumn("label", address_label(F.col("value")))
 
 
 def normalize_keys(calls: DataFrame) -> DataFrame:
@@ -145,69 +140,59 @@ def import_whitelists(uploads: DataFrame, registered: DataFrame) -> DataFrame:
     """Registrations the client submits for each upload, stopping at the first bad address.
 
     ``registered`` holds R + ``wallet`` of wallets already whitelisted by the
-    event log. Uploads of a round are processed in ``upload_id`` order: the
-    k-th upload of every round is handled in the k-th pass, all rounds at
-    once, against the wallets registered by the log and by earlier passes.
+    event log. Uploads of a round count in ``upload_id`` order. All uploads are
+    judged at once by what they and the log hold; only wallets that several
+    uploads of one round reach are then settled among those uploads.
     """
-    u = (
-        uploads.dropDuplicates(["upload_id"])
-        .withColumn("contract_address", canon(F.col("contract_address")))
-        .withColumn("_ordinal", F.dense_rank().over(Window.partitionBy(*ROUND_KEY).orderBy("upload_id")))
-    )
+    u = uploads.dropDuplicates(["upload_id"]).withColumn("contract_address", canon(F.col("contract_address")))
     tokens = u.select(
-        *ROUND_KEY, "upload_id", "_ordinal",
-        F.posexplode(split_tokens(F.col("text"))).alias("token_index", "token"),
+        *ROUND_KEY, "upload_id", F.posexplode(split_tokens(F.col("text"))).alias("token_index", "token")
     )
     well_formed = is_well_formed(F.col("token"))
-    tokens = tokens.withColumn(
-        "wallet", F.when(well_formed, F.lower("token")).otherwise(F.col("token"))
-    ).withColumn(
-        "_shape",
-        F.when(~well_formed, "MALFORMED").when(F.col("wallet") == ZERO_ADDRESS, "ZERO"),
-    )
+    tokens = tokens.withColumn("wallet", F.when(well_formed, F.lower("token")).otherwise(F.col("token")))
     same_upload = Window.partitionBy("upload_id", "wallet")
     tokens = tokens.withColumn("_repeat", F.min("token_index").over(same_upload) < F.col("token_index"))
-    tokens = materialize(tokens)
-
-    known = registered.select(*ROUND_KEY, "wallet").distinct()
-    n_passes = tokens.agg(F.max("_ordinal")).first()[0] or 0
-    results = []
-    for ordinal in range(1, n_passes + 1):
-        batch = tokens.filter(F.col("_ordinal") == ordinal).join(
-            known.withColumn("_known", F.lit(True)), ROUND_KEY + ["wallet"], "left"
-        )
-        bad = (
-            F.when(F.col("_shape").isNotNull(), F.col("_shape"))
-            .when(F.col("_known").isNotNull() | F.col("_repeat"), "ALREADY")
-        )
-        batch = batch.withColumn("_bad", bad)
-        stop = batch.groupBy("upload_id").agg(
-            F.min(F.when(F.col("_bad").isNotNull(), F.col("token_index"))).alias("_stop")
-        )
-        batch = batch.join(stop, "upload_id", "left")
-        idx, stop_at = F.col("token_index"), F.col("_stop")
-        status = (
-            F.when(stop_at.isNull() | (idx < stop_at), "REGISTERED")
-            .when(idx == stop_at, F.col("_bad"))
-            .otherwise("NOT_REACHED")
-        )
-        done = materialize(batch.withColumn("status", status).select(
-            "upload_id", F.col("token_index").cast("int").alias("token_index"),
-            *ROUND_KEY, "wallet", "status",
-        ))
-        results.append(done)
-        known = known.unionByName(
-            done.filter(F.col("status") == "REGISTERED").select(*ROUND_KEY, "wallet")
-        )
-    if not results:
-        return tokens.select(
-            "upload_id", F.col("token_index").cast("int").alias("token_index"), *ROUND_KEY,
-            "wallet", F.lit(None).cast("string").alias("status"),
-        ).limit(0)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("upload_id", "token_index", *ROUND_KEY, "wallet", "status")
+    known = registered.select(*ROUND_KEY, "wallet").distinct().withColumn("_known", F.lit(True))
+    tokens = tokens.join(known, ROUND_KEY + ["wallet"], "left")
+    tokens = materialize(tokens.withColumn(
+        "_bad",
+        F.when(~well_formed, "MALFORMED").when(F.col("wallet") == ZERO_ADDRESS, "ZERO")
+        .when(F.col("_known").isNotNull() | F.col("_repeat"), "ALREADY"),
+    ))
+    stops = tokens.filter("_bad IS NOT NULL").groupBy("upload_id").agg(F.min("token_index").alias("_stop"))
+    tokens = tokens.join(stops, "upload_id", "left")
+    earlier = _stops_at_earlier_uploads(tokens.filter("_stop IS NULL OR token_index < _stop"))
+    tokens = tokens.join(earlier, "upload_id", "left")
+    index, stop = F.col("token_index"), F.least("_stop", "_taken")
+    status = (
+        F.when(stop.isNull() | (index < stop), "REGISTERED")
+        .when(index == stop, F.coalesce("_bad", F.lit("ALREADY")))
+        .otherwise("NOT_REACHED")
+    )
+    return tokens.select("upload_id", index.cast("int").alias("token_index"), *ROUND_KEY, "wallet", status.alias("status"))
+
+
+def _stops_at_earlier_uploads(reached: DataFrame) -> DataFrame:
+    """upload_id and the first token (``_taken``) whose wallet an earlier upload of its round registers.
+
+    An upload that stops sooner registers fewer wallets, which may let later
+    uploads go further, so stops are worked out anew until none changes. Each
+    pass is final for one more upload of every chain of uploads that share
+    wallets, and mostly for all.
+    """
+    wallet = ROUND_KEY + ["wallet"]
+    shared = reached.groupBy(*wallet).agg(F.count("*").alias("_uploads")).filter("_uploads > 1").drop("_uploads")
+    shared = materialize(reached.select(*wallet, "upload_id", "token_index").join(shared, wallet))
+    stops = shared.select("upload_id", F.col("token_index").alias("_taken")).limit(0)
+    while True:
+        registers = shared.join(stops, "upload_id", "left").filter("_taken IS NULL OR token_index < _taken")
+        first = registers.groupBy(*wallet).agg(F.min("upload_id").alias("_first"))
+        late = shared.join(first, wallet).filter("_first < upload_id")
+        new = materialize(late.groupBy("upload_id").agg(F.min("token_index").alias("_taken")))
+        before = stops.withColumnRenamed("_taken", "_before")
+        if new.join(before, "upload_id", "full").filter("NOT (_taken <=> _before)").isEmpty():
+            return new
+        stops = new
 
 
 def decode_round_snapshots(snapshots: DataFrame) -> DataFrame:
