@@ -22,12 +22,9 @@ from ballotlake.operators.intake import decode_round_snapshots
 from ballotlake.plans.context import ElectionLog
 from ballotlake.session import new_run_dir, small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY, LOG_POSITION, quarantine, scan_logs
-from ballotlake.sources.ranges import (
-    ParquetLogNode, cursors, extract_logs, log_chunk_plan, pending_ranges,
-)
+from ballotlake.sources.ranges import cursors, log_chunk_plan, pending_ranges
 from ballotlake.sources.snapshots import first_per_candidate, latest_snapshots, load_candidate_snapshot
 from ballotlake.sources.store import SNAPSHOT_TABLES, Warehouse, new_load_id
-from ballotlake.sources.tables import table_path
 
 PURGE_DEFAULT_CUTOFF = dt.datetime(2026, 9, 15, tzinfo=dt.timezone.utc)
 
@@ -272,13 +269,6 @@ def run_log_chunk_plan(spark: SparkSession, root: str) -> DataFrame:
     return log_chunk_plan(LoadInputs(spark, root).ranges)
 
 
-def run_extract_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch the pending ranges chunk by chunk from a node serving the folder's raw logs."""
-    log = LoadInputs(spark, root)
-    node = ParquetLogNode(table_path(root, "raw_logs"))
-    return extract_logs(log_chunk_plan(log.ranges), node, partitions=spark.sparkContext.defaultParallelism)
-
-
 def run_scan_logs(spark: SparkSession, root: str) -> DataFrame:
     log = LoadInputs(spark, root)
     out = scan_logs(log.events, log.ranges)
@@ -337,6 +327,3 @@ def run_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
     log = LoadInputs(spark, root)
     t = log.tables
     return quarantine_report(t.raw_logs, log.decoded, log.attached, log.cursors, t.heads)
-
-
-

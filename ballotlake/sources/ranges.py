@@ -139,28 +139,3 @@ def extract_logs(
                         yield logs[columns]
 
     return plan.mapInPandas(run, schema)
-
-
-class ParquetLogNode:
-    """A chain node stand-in that serves logs from a Parquet copy of the chain.
-
-    Each request reads only the row groups of the requested blocks, inside the
-    executor task that asks for them.
-    """
-
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, chain_id: int, contract: str, start: int, end: int) -> pd.DataFrame:
-        import pyarrow.compute as pc
-        import pyarrow.dataset as ds
-
-        data = ds.dataset(self.path, format="parquet")
-        cond = (
-            (pc.field("chain_id") == chain_id)
-            & (pc.field("block_number") >= start)
-            & (pc.field("block_number") <= end)
-        )
-        table = data.to_table(filter=cond)
-        frame = table.to_pandas()
-        return frame[frame["contract_address"].str.lower() == contract.lower()]
