@@ -4,7 +4,8 @@ Texts are compared by the weighted Jaccard similarity of their shingles (weights
 ASCII case is ignored). DartMinHash signatures are cut into bands, and texts with an equal band
 meet in a bucket. A bucket never makes all pairs: each member is compared with the bucket's most
 central text, the one that meets most others over all its buckets. Further rounds take other
-leaders and compare only what is still apart. Every comparison is exact, on whole texts.
+leaders and compare only what is still apart, until a round finds no link. Every comparison is
+exact, on whole texts.
 
 Equal texts are one text from the start. A text of one to four words is a single shingle. Texts
 without a word (null ones too) stand alone. Rows without a doc_id get the class of their text.
@@ -13,6 +14,7 @@ without a word (null ones too) stand alone. Rows without a doc_id get the class
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,6 @@ from ballotlake.session import new_run_dir, shared_dir
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: With 20 bands of 5 values, texts at a similarity of 0.8 miss each other once in 2,500 times.
 BANDS, BAND_ROWS = 20, 5
-#: Rounds of comparison with a leader of each bucket.
-ROUNDS = 2
 
 
 def text_strips(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,7 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
     buckets = spark.read.parquet(f"{folder}/buckets")
     central = buckets.groupBy("key").agg(F.sum("n").alias("weight"))
     links, labels = None, None
-    for k in range(ROUNDS):
+    for k in count():
         if labels is None:
             open_buckets = buckets.join(central, "key").withColumn("label", F.col("key"))
         else:
