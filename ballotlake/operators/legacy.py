@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ballotlake.functions.addresses import canon
 from ballotlake.operators.asof import position
 from ballotlake.operators.audit import distinct_calls
+from ballotlake.operators.ordering import number_rows
 from ballotlake.session import small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY, known_deployments
 
@@ -73,15 +74,24 @@ def audit_legacy_calls(calls: DataFrame, deployments: DataFrame) -> DataFrame:
 
 
 def deployment_registry(creations: DataFrame) -> DataFrame:
-    """Contracts each factory created, in creation order, with owner and deadline."""
-    c = creations.dropDuplicates().withColumn("factory_address", canon(F.col("factory_address")))
-    w = Window.partitionBy("chain_id", "factory_address").orderBy("block_number", "tx_index")
+    """Contracts each factory created, in creation order, with owner and deadline.
+
+    All rows are numbered together over range partitions; an index is the distance from the
+    factory's first row, so a factory with very many contracts never lands in one task.
+    """
     deadline = F.timestamp_seconds(F.unix_seconds("block_time") + F.col("minutes") * 60)
-    return c.select(
-        "chain_id", "factory_address",
-        (F.row_number().over(w) - 1).cast("int").alias("contract_index"),
-        canon(F.col("contract_address")).alias("contract_address"),
-        canon(F.col("sender")).alias("owner"),
-        "minutes",
-        deadline.alias("deadline"),
+    c = creations.dropDuplicates().select(
+        "chain_id", canon(F.col("factory_address")).alias("factory_address"), "block_number", "tx_index",
+        canon(F.col("contract_address")).alias("contract_address"), canon(F.col("sender")).alias("owner"),
+        "minutes", deadline.alias("deadline"),
+    )
+    order = ["chain_id", "factory_address", "block_number", "tx_index", "contract_address"]
+    numbered = number_rows(c, [F.col(x) for x in order])
+    firsts = numbered.groupBy(F.col("chain_id").alias("_chain"), F.col("factory_address").alias("_factory")).agg(
+        F.min("position").alias("_first")
+    )
+    same = F.col("chain_id").eqNullSafe(F.col("_chain")) & F.col("factory_address").eqNullSafe(F.col("_factory"))
+    return numbered.join(firsts, same).select(
+        "chain_id", "factory_address", (F.col("position") - F.col("_first")).cast("int").alias("contract_index"),
+        "contract_address", "owner", "minutes", "deadline",
     )

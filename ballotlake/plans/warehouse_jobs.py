@@ -12,16 +12,21 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotlake.functions.abi import EVENT_TOPICS
 from ballotlake.functions.payloads import unpack_payload
 from ballotlake.operators import results, rounds as rounds_op, warehouse as wh
+from ballotlake.operators.asof import attach_round
 from ballotlake.operators.intake import decode_round_snapshots
 from ballotlake.plans.context import ElectionLog
-from ballotlake.session import new_run_dir, small_side
-from ballotlake.sources.logs import DEPLOYMENT_KEY, LOG_POSITION, quarantine, scan_logs
+from ballotlake.session import materialize, new_run_dir, small_side
+from ballotlake.sources.logs import (
+    DEPLOYMENT_KEY, LIFECYCLE_EVENTS, LOG_POSITION, decode_logs, event_log, quarantine, scan_logs,
+)
 from ballotlake.sources.ranges import cursors, log_chunk_plan, pending_ranges
 from ballotlake.sources.snapshots import first_per_candidate, latest_snapshots, load_candidate_snapshot
 from ballotlake.sources.store import SNAPSHOT_TABLES, Warehouse, new_load_id
@@ -54,6 +59,30 @@ class LoadInputs(ElectionLog):
     def cursors(self) -> DataFrame:
         return cursors(self.sync_state)
 
+    @cached_property
+    def pending_decoded(self) -> DataFrame:
+        """Decoded logs between the lowest and highest pending block of each chain.
+
+        The bounds are literals, so the scan skips the files and row groups of earlier blocks.
+        """
+        spans = self.ranges.filter(~F.col("is_empty")).groupBy("chain_id").agg(
+            F.min("from_block").alias("low"), F.max("to_block").alias("high")
+        ).collect()  # one row per chain
+        inside = F.lit(False)
+        for s in spans:
+            inside |= (F.col("chain_id") == s["chain_id"]) & F.col("block_number").between(s["low"], s["high"])
+        return decode_logs(self.tables.raw_logs.filter(inside), self.tables.deployments)
+
+    @cached_property
+    def pending_attached(self) -> DataFrame:
+        """Pending voting events with their rounds; of earlier blocks, only lifecycle logs are decoded."""
+        topics = [EVENT_TOPICS[name] for name in LIFECYCLE_EVENTS]
+        lifecycle = self.tables.raw_logs.filter(F.lower(F.get("topics", F.lit(0))).isin(*topics))
+        keys = small_side(self.voting_deployments.select(*DEPLOYMENT_KEY))
+        rows = event_log(self.pending_decoded).join(keys, DEPLOYMENT_KEY, "left_semi")
+        history = event_log(decode_logs(lifecycle, self.tables.deployments)).join(keys, DEPLOYMENT_KEY, "left_semi")
+        return attach_round(materialize(rows), history)
+
     @property
     def latest_snapshots(self) -> DataFrame:
         return latest_snapshots(self.tables.snapshots)
@@ -112,7 +141,7 @@ def sync_warehouse(log: LoadInputs, store: Warehouse, load_id: str | None = None
     _seed_if_empty(store, log, load_id)
     ranges = log.ranges
     # 1. Rows that fail decoding are kept aside with their reason.
-    bad = wh.in_ranges(quarantine(log.decoded), ranges)
+    bad = wh.in_ranges(quarantine(log.pending_decoded), ranges)
     store.append("quarantine", bad.join(store.table("quarantine").select(*LOG_POSITION), LOG_POSITION, "left_anti"))
     # 2. Round state read from the contracts.
     updates = wh.round_updates(log.latest_snapshots, log.voting_deployments)
@@ -127,7 +156,7 @@ def sync_warehouse(log: LoadInputs, store: Warehouse, load_id: str | None = None
         "candidates", wh.replace_candidates(store.table("candidates"), snap, scope), load_id
     )
     # 4. New registrations, votes and audit-log rows of the pending ranges.
-    new = wh.in_ranges(log.attached, ranges)
+    new = wh.in_ranges(log.pending_attached, ranges)
     regs = new.filter((F.col("event_name") == "VoterRegistered") & F.col("round_id").isNotNull()).select(
         *rounds_op.ROUND_KEY, F.col("voter").alias("wallet"), "block_number", "tx_index", "log_index",
         "block_time",
@@ -151,7 +180,7 @@ def load_report(log: LoadInputs, ranges: DataFrame) -> DataFrame:
     snap = decode_round_snapshots(log.latest_snapshots).select(
         *DEPLOYMENT_KEY, "round_id", "state", F.col("n_candidates").cast("bigint").alias("candidate_count")
     )
-    counts = wh.in_ranges(log.events, ranges).groupBy(*DEPLOYMENT_KEY).agg(
+    counts = wh.in_ranges(event_log(log.pending_decoded), ranges).groupBy(*DEPLOYMENT_KEY).agg(
         F.count("*").alias("loaded_events")
     )
     r = ranges.join(snap, DEPLOYMENT_KEY, "left").join(counts, DEPLOYMENT_KEY, "left")

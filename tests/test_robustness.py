@@ -71,3 +71,10 @@ def test_first_load_and_rerun_after_a_failure_equal_a_clean_run(spark, data_dir,
         sync_warehouse(LoadInputs(spark, root, nothing), broken)
     assert content(broken) == content(clean)
     assert clean.table("votes").count() > 0
+
+
+def test_a_load_scans_only_its_pending_blocks(spark, data_dir, capsys):
+    log = LoadInputs(spark, f"{data_dir}/sf0.001")
+    log.pending_decoded.explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters") and "block_number" in line]
+    assert pushed and all("GreaterThanOrEqual(block_number" in line and "LessThanOrEqual(block_number" in line for line in pushed)
