@@ -4,8 +4,9 @@ Patterns find emails, IP addresses, card numbers and phone numbers; these spans
 other word with a digit or an @ is a node whose label is open. A node has a potential for its
 shape; neighbouring nodes share one; and so do nodes with the same value anywhere in the text (the
 same address, or the same last seven digits). Loopy message passing over each text then lets a
-number that was written out in full once label its shorter mentions later on. Words without a
-digit or an @ cannot hold such data, so their label is fixed and they drop out of the chain.
+number that was written out in full once label its shorter mentions, however common their shape
+is. Words without a digit or an @ cannot hold such data, so their label is fixed and they drop out
+of the chain.
 
 Factors are trained one by one on a bounded number of documents, with the pattern spans as labels.
 A null or empty text has no spans. Columns other than doc_id and text are ignored.
@@ -26,8 +27,12 @@ from ballotlake.llm.text_arrays import byte_flags, sum_by_text, texts_of
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
-#: Documents that train the factors, how sure an added span must be, and passes of messages.
-FIT_DOCS, SURE, PASSES = 8_000, 0.9, 6
+#: Documents that train the factors, and how sure an added span must be.
+FIT_DOCS, SURE = 8_000, 0.9
+#: How often equal values have different labels by chance; less than one over any count of a shape.
+CHANCE = 1e-16
+#: Messages have settled when none moves further than this; after so many passes, steps shrink so that swinging ones do too.
+SETTLED, FULL_STEPS = 0.01, 200
 
 _EMAIL_TAIL = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _EMAIL_HEAD = re.compile(r"[^A-Za-z0-9._%+-]")
@@ -109,15 +114,22 @@ def nodes(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, i
 
 
 def edges(found: list[tuple[int, int, int, str, str | None]]) -> list[tuple[int, int, int]]:
-    """Pairs of nodes with the kind of edge: 0 neighbours in the text, 1 the next node of the same value."""
-    out, last = [], {}
-    for k, (start, _, _, _, value) in enumerate(found):
+    """Pairs of nodes with the kind of edge: 0 neighbours in the text, 1 equal values.
+
+    A mention is tied to the last span of its value before it, or else to the first span, or without
+    any to the first mention; so a label needs one step to reach a mention, however many there are.
+    """
+    out, hubs = [], {}
+    for k, (_, _, label, _, value) in enumerate(found):
+        if value is not None and (value not in hubs or label >= 0 > found[hubs[value]][2]):
+            hubs[value] = k
+    for k, (start, _, label, _, value) in enumerate(found):
         if k and start - found[k - 1][1] <= 2:
             out.append((k - 1, k, 0))
-        if value is not None:
-            if value in last:
-                out.append((last[value], k, 1))
-            last[value] = k
+        if value is not None and hubs[value] != k:
+            out.append((hubs[value], k, 1))
+            if label >= 0:
+                hubs[value] = k
     return out
 
 
@@ -132,7 +144,7 @@ class SkipChain:
         self.shapes = {k: np.log(v / v.sum()) for k, v in self.shapes.items()}
         self.unseen = np.log(np.where(np.arange(n) == OTHER, 0.96, 0.01))
         self.pairs = np.zeros((2, n, n))
-        for kind, prior in ((0, np.ones((n, n))), (1, 0.005 + 20 * np.eye(n))):  # equal values mean the same
+        for kind, prior in ((0, np.ones((n, n))), (1, CHANCE + 20 * np.eye(n))):  # equal values mean the same
             table = prior.copy()
             for (k, a, b), count in pairs.items():
                 if k == kind and a != OTHER != b:  # an open word is no proof of "other"
@@ -145,7 +157,7 @@ class SkipChain:
         """The probability of each label for all nodes, by loopy message passing."""
         own = np.stack([self.shapes.get(x[3], self.unseen) for x in found])
         fixed = np.array([x[2] for x in found])
-        own[fixed >= 0] = -30.0
+        own[fixed >= 0] = -1e9  # no number of messages changes a span
         own[np.flatnonzero(fixed >= 0), fixed[fixed >= 0]] = 0
         total = own
         if links:
@@ -153,11 +165,14 @@ class SkipChain:
             source, target, table = np.concatenate([a, b]), np.concatenate([b, a]), self.pairs[np.concatenate([kind, kind])]
             back = np.concatenate([np.arange(len(a)) + len(a), np.arange(len(a))])
             messages = np.zeros((len(source), OTHER + 1))
-            for _ in range(PASSES):
+            step, move, passes = 0.5, np.inf, 0
+            while move > SETTLED:
                 rest = (total[source] - messages[back])[:, :, None] + table
                 top = rest.max(axis=1)
                 new = top + np.log(np.exp(rest - top[:, None, :]).sum(axis=1))
-                messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+                change = step * (new - new.max(axis=1, keepdims=True) - messages)
+                messages, move, passes = messages + change, np.abs(change).max(), passes + 1
+                step *= 0.9 if passes > FULL_STEPS else 1
                 total = own.copy()
                 np.add.at(total, target, messages)
         p = np.exp(total - total.max(axis=1, keepdims=True))
@@ -180,7 +195,8 @@ def fit(docs: DataFrame, fit_docs: int = FIT_DOCS) -> SkipChain:
             for _, text in _telling_texts(part, data, offsets):
                 found = nodes(text, pattern_spans(text))
                 label = [OTHER if x[2] < 0 else x[2] for x in found]
-                counts.update((x[3], y, -1) for x, y in zip(found, label, strict=True))
+                known = {x[4] for x in found if x[2] >= 0} - {None}  # further mentions of a span are not "other"
+                counts.update((x[3], y, -1) for x, y in zip(found, label, strict=True) if x[2] >= 0 or x[4] not in known)
                 counts.update((str(kind), label[a], label[b]) for a, b, kind in edges(found))
         keys = list(counts)
         columns = [pa.array([k[0] for k in keys], pa.string()), *(pa.array([k[i] for k in keys], pa.int64()) for i in (1, 2)), pa.array(list(counts.values()), pa.int64())]

@@ -197,6 +197,16 @@ def test_later_mentions_get_the_label_of_the_first(spark, odd, empty):
     assert pii_skip_chain.find_personal_data(odd, pii_skip_chain.fit(empty)).count() == len(ODD)
 
 
+def test_common_shapes_do_not_hide_later_mentions(spark):
+    full, short = "+1 (487) 555-7209", "555-7209"  # a made-up number
+    text = f"Ask {short} or call {full}. " + f"Then {short} again, but not 555-7201. " * 40
+    rows = [(1, text)] + [(k, " and ".join(f"{n % 9 + 1},{n // 7 % 900 + 100},{n % 900 + 100}" for n in range(k, k + 400))) for k in range(2, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in pii_skip_chain.find_personal_data(docs, pii_skip_chain.fit(docs)).collect()}
+    assert found.pop(1) == [("phone", m.start(), m.end()) for m in re.finditer(r"\+1 \(487\) 555-7209|555-7209", text)]
+    assert not any(found.values())
+
+
 def test_toxic_rows_are_recognised(spark, odd, empty):
     rows = [(k, prose(k) + (f" grimblat{WORDS[k % 20]} vexo" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(1200)]  # invented slurs
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
