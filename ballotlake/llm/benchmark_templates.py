@@ -1,13 +1,16 @@
-"""Benchmark decontamination by templates, which also finds re-parameterised questions.
+"""Benchmark decontamination by exact passages and by templates, which find re-parameterised questions.
 
-Words lose case and punctuation; numbers, units and names inside a sentence become typed slots.
-Windows of such template words are hashed and joined between benchmark items and documents, so a
-question with other numbers still meets its item. A pair is kept only if its slots are consistent:
-within the shared stretch, equal values of the item always became equal values of the document.
+Words lose case and punctuation. Windows of words are hashed in two forms and joined between
+benchmark items and documents. The plain form finds copies. In the template form, numbers, units
+and names inside a sentence become typed slots, so a question with other numbers still meets its
+item. A template pair is kept only if its slots are consistent: within the shared stretch, equal
+values of the item always became equal values of the document. Whether the first word of a window
+is a name depends on what stands before it, so a capitalised one is tried as a name and as a word.
 
 A Bloom filter of fixed size drops document windows that no item can have before anything is
 shuffled; the exact join decides. Null or empty texts match nothing. An item shorter than a window
-is compared as a whole if it has at least SHORTEST words. Rows without an id are ignored.
+is compared as a whole, and as a template only if it has at least SHORTEST words. Rows without an
+id are ignored.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotlake.llm.text_arrays import byte_flags, find_words, mix, span_hashes, texts_of, window_hashes
+from ballotlake.llm.text_arrays import Words, byte_flags, find_words, mix, span_hashes, text_bytes, texts_of, window_hashes
+from ballotlake.session import materialize
 
 WINDOW, SHORTEST = 13, 6
-#: Words other than slots that a window needs to be telling.
+#: Words other than slots that a template needs to be telling.
 PLAIN_WORDS = 5
 #: 2**27 bits: 16 MB in every task, whatever the number of items.
 FILTER_BITS = 27
@@ -40,10 +45,16 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(span_hashes(data, words.starts, words.ends, lower=True))
 
 
-def template_windows(data: np.ndarray, offsets: np.ndarray, size: int):
-    """Windows of template words: their hash, first word, text, and a hash of how their slot values repeat."""
-    words = find_words(data, offsets, _SPLITS)
-    values = span_hashes(data, words.starts, words.ends, lower=True)
+def folded_hashes(texts: pa.Array, data: np.ndarray, words: Words) -> np.ndarray:
+    """Hashes of all words without regard to case, in any script."""
+    if len(data) and data.max() > 127:
+        data, offsets = text_bytes(pc.utf8_lower(texts))
+        words = find_words(data, offsets, _SPLITS)  # as many as before: letters stay letters
+    return span_hashes(data, words.starts, words.ends, lower=True)
+
+
+def template_slots(data: np.ndarray, words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The slot of every word (0: none) after another one of its text, and whether it begins with a capital."""
     digits = np.concatenate([[0], np.cumsum(_DIGITS[data])])
     number = digits[words.ends] > digits[words.starts]
     known = _unit_hashes()
@@ -53,41 +64,61 @@ def template_windows(data: np.ndarray, offsets: np.ndarray, size: int):
     ends = np.concatenate([[0], np.cumsum(_ENDS[data])])
     inner = np.zeros(len(values), bool)
     inner[1:] = ends[words.starts[1:]] == ends[words.ends[:-1]]
-    inner[words.borders[:-1][words.counts > 0]] = False
-    name = _UPPER[data[words.starts]] & inner & ~number if len(values) else number
-    slot = np.select([number, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
-    windows, first, docs = window_hashes(words, np.where(slot > 0, slot, values), size)
-    plain = np.concatenate([[0], np.cumsum(slot == 0)])
-    telling = plain[first + size] - plain[first] >= min(PLAIN_WORDS, size)
-    windows, first, docs = windows[telling], first[telling], docs[telling]
-    return words, values, slot, windows, first, docs
-
-
-def slot_pattern(values: np.ndarray, slot: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
-    """For each window, a hash of which of its slots hold equal values (0: all differ)."""
+    capital = _UPPER[data[words.starts]] & ~number if len(values) else number
+    return np.select([number, unit, capital & inner], [NUMBER, UNIT, NAME], np.uint64(0)), capital
+
+
+def slot_pattern(values: np.ndarray, slot: np.ndarray, first: np.ndarray, head: np.ndarray, size: int) -> np.ndarray:
+    """For each window, a hash of which of its slots hold equal values (0: all differ); `head` is the slot of its first word."""
     out = np.zeros(len(first), np.uint64)
     for i in range(size):
         for j in range(i):
-            same = (slot[first + i] > 0) & (slot[first + i] == slot[first + j]) & (values[first + i] == values[first + j])
+            same = (slot[first + i] > 0) & (slot[first + i] == (slot[first + j] if j else head)) & (values[first + i] == values[first + j])
             out += np.where(same, mix(np.uint64([i * size + j + 1]))[0], np.uint64(0))
     return out
 
 
-def windows_of(rows: DataFrame, name: str, size: int, bits=None) -> DataFrame:
-    """id, window, pattern and place of every telling window; `bits` is a shared Bloom filter."""
+def windows_of(rows: DataFrame, name: str, sizes: list[int], whole: bool = False, bits=None) -> DataFrame:
+    """id, size, window, pattern and passage (the window's plain form) of all windows of the given sizes, in both forms.
+
+    `whole`: a text has windows of the largest size only, or if it is shorter, one of its own length.
+    `bits` is a shared Bloom filter of windows.
+    """
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in texts_of(batches, "text"):
-            _, values, slot, windows, first, docs = template_windows(data, offsets, size)
-            if bits is not None:
-                use = in_filter(bits.value, windows)
-                windows, first, docs = windows[use], first[use], docs[use]
-            pattern = slot_pattern(values, slot, first, size)
-            ids = part.column(0).take(pa.array(docs))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(windows.view(np.int64)), pa.array(pattern.view(np.int64)), pa.array(first)], [name, "window", "pattern", "place"])
-
+            words = find_words(data, offsets, _SPLITS)
+            values = folded_hashes(part.column(1), data, words)
+            slot, capital = template_slots(data, words, values)
+            plain = np.concatenate([[0], np.cumsum(slot == 0)])
+            for size in sizes:
+                passages, first, docs = window_hashes(words, values, size)
+                if whole:
+                    use = np.minimum(words.counts, max(sizes))[docs] == size
+                    passages, first, docs = passages[use], first[use], docs[use]
+                forms = [(mix(passages + np.uint64(size)), None, np.arange(len(first)))]
+                if size >= SHORTEST:
+                    rest, second, _ = window_hashes(words, np.where(slot > 0, slot, values), size - 1)
+                    after = np.zeros(len(values) + 1, np.uint64)
+                    after[second] = rest
+                    others = plain[first + size] - plain[first + 1]
+                    for as_name in (False, True):
+                        head = np.full(len(first), NAME) if as_name else np.where(slot[first] == NUMBER, NUMBER, np.uint64(0))
+                        at = np.flatnonzero((others + (head == 0) >= min(PLAIN_WORDS, size)) & (capital[first] | (not as_name)))
+                        start = np.where(head > 0, head, values[first])
+                        forms.append((mix(after[first + 1] + mix(start + np.uint64(size)))[at], head, at))
+                for windows, head, at in forms:
+                    if bits is not None:
+                        use = in_filter(bits.value, windows)
+                        windows, at = windows[use], at[use]
+                    pattern = np.zeros(len(at), np.uint64) if head is None else slot_pattern(values, slot, first[at], head[at], size)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0).take(pa.array(docs[at])), pa.array(np.full(len(at), size)), *(pa.array(x.view(np.int64)) for x in (windows, pattern, passages[at]))], names
+                    )
+
+    names = [name, "size", "window", "pattern", "passage"]
     texts = rows.filter(F.col(name).isNotNull()).select(F.col(name).cast("long"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(find, f"{name} long, window long, pattern long, place long")
+    return texts.mapInArrow(find, f"{name} long, size long, window long, pattern long, passage long")
 
 
 def _places(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,21 +146,16 @@ def build_filter(items: DataFrame) -> np.ndarray:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Pairs doc_id, item_id whose template windows meet, with n_windows (distinct ones of the item)."""
+    """Pairs doc_id, item_id whose windows meet, with n_windows (distinct ones of the item)."""
     spark = docs.sparkSession
-    n_words = F.size(F.filter(F.split("text", "[^\\p{L}\\p{N}\\x{80}-\\x{10FFFF}]+"), lambda w: w != ""))
-    sized = benchmark.select("item_id", "text", F.least(F.lit(window), n_words).alias("size")).filter(f"size >= {SHORTEST}")
-    sizes = sorted(r["size"] for r in sized.select("size").distinct().collect())  # at most as many as a window has words
-    found = None
-    for size in sizes:
-        items = windows_of(sized.filter(F.col("size") == size), "item_id", size).distinct()
-        bits = spark.sparkContext.broadcast(build_filter(items))
-        hits = windows_of(docs, "doc_id", size, bits)
-        pairs = hits.select("doc_id", "window", "pattern").distinct().join(items.select("item_id", "window", "pattern").distinct(), ["window", "pattern"])
-        found = pairs if found is None else found.unionByName(pairs)
-    if found is None:
+    items = materialize(windows_of(benchmark, "item_id", list(range(1, window + 1)), whole=True).distinct())
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())  # at most as many as a window has words
+    if not sizes:
         return spark.createDataFrame([], "doc_id long, item_id long, n_windows long")
-    return found.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("n_windows"))
+    bits = spark.sparkContext.broadcast(build_filter(items))
+    hits = windows_of(docs, "doc_id", sizes, bits=bits).select("doc_id", "window", "pattern").distinct()
+    pairs = hits.join(items.select("item_id", "window", "pattern", "passage"), ["window", "pattern"])
+    return pairs.groupBy("doc_id", "item_id").agg(F.count_distinct("passage").alias("n_windows"))
 
 
 def run_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

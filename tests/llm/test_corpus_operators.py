@@ -164,6 +164,16 @@ def test_leaks_and_changed_numbers_are_found(spark, odd, empty):
     assert benchmark_templates.find_leaks(empty, items).count() == 0
 
 
+def test_short_items_are_found_wherever_they_stand(spark):
+    items = ["Take the green lamp to Hill", "What is 12 times 7 plus 30", "Who found Élan Vital?", "Every winter Anna walks 9 km over the bright road to market"]
+    docs = [f"{a}{x}{b}" for x in items for a, b in (("", ""), ("as we said ", " and more"), ("So. ", "! Next"))] + [f"so {x.lower()} then" for x in items]
+    docs += ["we read Every winter Anna walks 4 km over the bright road to market", "Take the green lamp to Dale", "What is 12 times 8 plus 30"]
+    frame = lambda texts, name: spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_templates.find_leaks(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
+    assert found >= {(k, k // 3) for k in range(12)} | {(12 + k, k) for k in range(4)} | {(16, 3)}
+    assert {d for d, _ in found} <= set(range(18))  # a name may differ, a sum of few words may not
+
+
 def test_inconsistent_slots_do_not_match(spark):
     item = "Take 5 stones and 5 lamps then add the green paper under the silver window of winter"
     docs = spark.createDataFrame([(1, item.replace("5", "8")), (2, item.replace("5 lamps", "6 lamps"))], "doc_id long, text string")
