@@ -116,8 +116,8 @@ class Model:
         return out
 
 
-def surprise(docs: DataFrame, model: Model, folder: str) -> DataFrame:
-    """doc_id, lang, n_bytes and total: the negative log-likelihood of every document."""
+def surprise(docs: DataFrame, model: Model, folder: str, key: str = "doc_id") -> DataFrame:
+    """key, doc_id, lang, n_bytes and total: the negative log-likelihood of every document."""
     spark = docs.sparkSession
     head = model.runs[ORDER].orderBy(F.desc("n"), "run").limit(HEAD_ROWS).select("run", "p").toArrow().sort_by("run")
     shared = spark.sparkContext.broadcast((head["run"].to_numpy(), -np.log(head["p"].to_numpy()).astype(np.float32)))
@@ -135,7 +135,7 @@ def surprise(docs: DataFrame, model: Model, folder: str) -> DataFrame:
             ids = row + np.arange(n)
             row += n
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), part.column(0), part.column(1), pa.nulls(n, pa.int64()), pa.array(np.diff(offsets)), pa.array(np.diff(total[offsets]))], names
+                [pa.array(ids), *part.columns[:3], pa.nulls(n, pa.int64()), pa.array(np.diff(offsets)), pa.array(np.diff(total[offsets]))], names
             )
             rest = np.flatnonzero(~known[back])
             pairs = np.searchsorted(offsets, rest, "right").astype(np.int64) - 1
@@ -145,22 +145,22 @@ def surprise(docs: DataFrame, model: Model, folder: str) -> DataFrame:
             counts = np.diff(np.append(new, len(pairs)))
             m = len(new)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[pairs[new]]), pa.nulls(m, pa.int64()), pa.nulls(m, pa.string()), pa.array(runs[which[new]]), pa.array(counts.astype(np.int64)), pa.nulls(m, pa.float64())], names
+                [pa.array(ids[pairs[new]]), pa.nulls(m, pa.int64()), pa.nulls(m, pa.int64()), pa.nulls(m, pa.string()), pa.array(runs[which[new]]), pa.array(counts.astype(np.int64)), pa.nulls(m, pa.float64())], names
             )
 
-    names = ["row", "doc_id", "lang", "run", "n", "total"]
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    texts.mapInArrow(rows, "row long, doc_id long, lang string, run long, n long, total double").write.parquet(f"{folder}/lookups")
+    names = ["row", "key", "doc_id", "lang", "run", "n", "total"]
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    texts.mapInArrow(rows, "row long, key long, doc_id long, lang string, run long, n long, total double").write.parquet(f"{folder}/lookups")
     found = spark.read.parquet(f"{folder}/lookups")
     rest = found.filter("run IS NOT NULL").select("row", "run", "n")
     scored = model.score(rest.select("run").distinct())
     more = rest.join(scored, "run").groupBy("row").agg(F.sum(-F.col("n") * F.log("p")).alias("more"))
-    docs = found.filter("run IS NULL").select("row", "doc_id", "lang", F.col("n").alias("n_bytes"), "total")
-    return docs.join(more, "row", "left").select("doc_id", "lang", "n_bytes", (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
+    docs = found.filter("run IS NULL").select("row", "key", "doc_id", "lang", F.col("n").alias("n_bytes"), "total")
+    return docs.join(more, "row", "left").select("key", "doc_id", "lang", "n_bytes", (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
 
 
-def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, perplexity (of a byte) and kept for every document.
+def classify(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The key column, perplexity (of a byte) and kept for every document.
 
     labels: doc_id and quality; documents of quality 1 are trusted. Four fifths of them train the
     model, the rest sets the bounds.
@@ -170,7 +170,7 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = labels.filter("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     held = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     model = Model(count_runs(docs.join(small_side(trusted.filter(~held)), "doc_id", "left_semi")), folder)
-    surprise(docs, model, folder).write.parquet(f"{folder}/scores")
+    surprise(docs, model, folder, key).write.parquet(f"{folder}/scores")
     scores = spark.read.parquet(f"{folder}/scores")
     checks = scores.join(trusted.filter(held), "doc_id", "left_semi").filter("n_bytes > 0")
     usual = checks.groupBy("lang").agg((F.sum("total") / F.sum("n_bytes")).alias("usual"))
@@ -187,7 +187,7 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     q = F.coalesce("q", "q_all")
     inside = F.col("off") - q[0] <= SLACK * (q[1] - q[0])
     perplexity = F.exp(F.when(F.col("n_bytes") > 0, F.col("total") / F.col("n_bytes")).otherwise(level))
-    return out.select("doc_id", perplexity.alias("perplexity"), F.coalesce(inside | (F.col("n_bytes") == 0), F.lit(True)).alias("kept"))
+    return out.select(F.col("key").alias(key), perplexity.alias("perplexity"), F.coalesce(inside | (F.col("n_bytes") == 0), F.lit(True)).alias("kept"))
 
 
 def run_quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from ballotlake.llm.text_arrays import byte_flags, sum_by_text, texts_of
 
@@ -209,8 +210,8 @@ def fit(docs: DataFrame, fit_docs: int = FIT_DOCS) -> SkipChain:
     return SkipChain(shapes, Counter({(int(r["what"]), r["a"], r["b"]): r["n"] for r in counted if r["b"] >= 0}))
 
 
-def find_personal_data(docs: DataFrame, model: SkipChain) -> DataFrame:
-    """doc_id, the pattern spans and all spans of every text.
+def find_personal_data(docs: DataFrame, model: SkipChain, columns: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The given columns, the pattern spans (base) and all spans of every text.
 
     A span is kind, start and end, in code points, the end exclusive; spans are in order of start and kind.
     """
@@ -228,12 +229,13 @@ def find_personal_data(docs: DataFrame, model: SkipChain) -> DataFrame:
                     p = model.label(found, edges(found))
                     more = [(x[0], int(q.argmax()), x[1]) for x, q in zip(found, p, strict=True) if x[2] < 0 and q.argmax() != OTHER and q.max() >= SURE]
                 base_all[k], all_spans[k] = say(base), say(sorted(base + more))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(base_all, kind), pa.array(all_spans, kind)], ["doc_id", "base", "spans"])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), pa.array(base_all, kind), pa.array(all_spans, kind)], [*columns, "base", "spans"])
 
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     span = "array<struct<kind: string, start: long, end: long>>"
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(rows, f"doc_id long, base {span}, spans {span}")
+    texts = docs.withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}).select(*dict.fromkeys([*columns, "text"]))
+    schema = StructType([*(StructField(c, texts.schema[c].dataType) for c in columns), StructField("base", DataType.fromDDL(span)), StructField("spans", DataType.fromDDL(span))])
+    return texts.mapInArrow(rows, schema)
 
 
 def joined(spans: str) -> Column:

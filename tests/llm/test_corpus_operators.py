@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ballotlake.llm import (
     benchmark_templates, kneser_ney, license_digests, near_duplicates, pii_skip_chain, quality_rules,
     sentence_pieces, token_counts, token_files, toxicity,
@@ -257,3 +258,25 @@ def test_licences_match_in_other_spellings(spark, odd):
     digest = license_digests.digest(license_digests.F.lit(text))
     assert spark.range(1).select(digest).first()[0] == hashlib.sha256(b"some license text").hexdigest()
     assert license_digests.scan_licenses(odd, license_digests.known_digests(spark)).count() == len(ODD)
+
+
+def test_pipeline_drops_rows_without_or_with_a_shared_id(spark, tmp_path):
+    rnd = random.Random(6)
+    junk, leak = "".join(rnd.choice("#@$%^&QZXJ0~") for _ in range(400)), prose(900, 60)
+    good = [(k, prose(k), "en") for k in range(300)]
+    rows = [(None, junk, "en"), (7, junk + "#", "en"), (None, prose(8), "en"), (None, f"So {leak}", "en"), (9, leak, "en"), (None, prose(903), "en"), (None, prose(903), "en")]
+    spark.createDataFrame([(k, 1) for k in range(300)], "doc_id long, quality long").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(good + rows, "doc_id long, text string, lang string")
+    for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:3]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{k}")
+        docs = spark.read.parquet(f"{tmp_path}/{k}")
+    got, wanted = Counter((r.doc_id, r.text) for r in docs.collect()), Counter((k, text) for k, text, _ in good)
+    assert got - wanted == Counter([(None, prose(903))]) and sum((wanted - got).values()) <= 3 and got[7, prose(7)] and got[9, prose(9)]
+
+
+def test_pipeline_masks_rows_without_or_with_a_shared_id(spark):
+    rows = [(None, "Write to ann@example.org now"), (5, "Or ask bob@example.org"), (5, "Call +1 (487) 555-7209 today"), (5, "Nothing to hide in here"), (None, None)]  # made-up data
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(map(tuple, corpus_pipeline.mask_personal_data(spark, docs, "").collect()))
+    assert got == Counter([(None, "Write to <EMAIL> now"), (5, "Or ask <EMAIL>"), (5, "Call <PHONE> today"), rows[3], rows[4]])
