@@ -1,9 +1,10 @@
 """Licence scan: canonical digests of entire texts, joined to those of known licences.
 
-Texts are normalised with DataFrame functions alone: lower case, no copyright lines, one spelling
+Texts are normalised with DataFrame functions alone: lower case, no copyright statements, one spelling
 for words with several, and letters and digits separated by single spaces. Two texts that differ
 only in such ways have one digest. Whole documents are looked up, and so is every line that speaks
-of a licence, as notices are mostly one line of a longer document.
+of a licence, as notices are mostly one line of a longer document. Longer texts lie in the folder
+licenses, named by their SPDX identifier, and are known with and without title and appendix.
 
 Null texts count as empty; empty texts have a digest but no licence. Documents with an equal
 doc_id share their notices.
@@ -11,6 +12,9 @@ doc_id share their notices.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +25,11 @@ SPELLINGS = {
     "analyse": "analyze", "favour": "favor", "fulfil ": "fulfill ", "labour": "labor", "per cent": "percent", "copyright owner": "copyright holder",
     "https:": "http:", "&": "and",
 }
-COPYRIGHT_LINES = r"(?m)^[^\n]*(copyright (\(c\)|©|[0-9]{4})|\(c\) [0-9]{4}|©|all rights reserved)[^\n]*$"
+_MARK = r"(?:copyright (?:\(c\)|©|[0-9]{4})|\(c\) [0-9]{4}|©|all rights reserved)"
+_GRANT = (r"(?:(?:this|the) [^\n.]{1,60} is )?(?:licen[cs]ed|released|distributed) under|permission (?:is hereby|to use)|redistribution and use"
+          r"|spdx-licen[cs]e-identifier")
+#: Lines that only state a copyright; statements before a grant on the same line; statements in other lines, up to the end of the sentence.
+COPYRIGHTS = (rf"(?m)^(?![^\n]*(?:{_GRANT}))[^\n]{{0,100}}{_MARK}[^\n]{{0,100}}$", rf"{_MARK}[^\n]{{0,200}}?(?={_GRANT})", rf"(?m){_MARK}[^\n]*?(?=[.;] |$)")
 
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
 (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
@@ -72,7 +80,9 @@ copyright notice and this permission notice appear in all copies.
 
 def canonical(text: Column) -> Column:
     """The normalised form that digests are taken of."""
-    out = F.regexp_replace(F.lower(text), COPYRIGHT_LINES, "")
+    out = F.lower(text)
+    for statement in COPYRIGHTS:
+        out = F.regexp_replace(out, statement, "")
     for spelling, usual in SPELLINGS.items():
         out = F.replace(out, F.lit(spelling), F.lit(usual))
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
@@ -82,9 +92,30 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def forms(text: str) -> list[str]:
+    """A licence text as people copy it: with and without title, appendix and numbers of conditions."""
+    out = [text.strip()]
+    while "\n\n" in out[-1]:
+        title, rest = re.split(r"\n\s*\n", out[-1], maxsplit=1)
+        if len(title) > 200 or title.rstrip().endswith((".", ":")):
+            break
+        out.append(rest.strip())
+    if text.startswith("MIT License"):
+        out += [f"{title}\n\n{out[1]}" for title in ("The MIT License", "The MIT License (MIT)")]
+    end = "END OF TERMS AND CONDITIONS"
+    out += [x[: x.index(end) + len(end)] for x in out if end in x]
+    return out + [re.sub(r"(?m)^[0-9]\. ", "* ", x) for x in out if text.startswith("BSD")]
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """SPDX identifier and text of all known licences and notices, in every form."""
+    files = sorted((Path(__file__).parent / "licenses").glob("*.txt"))
+    return [(name, form) for name, text in [*KNOWN, *((f.stem, f.read_text("utf-8")) for f in files)] for form in forms(text)]
+
+
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """digest and license of known texts, one row for each distinct digest."""
-    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in known or KNOWN))
+    rows = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in known or known_texts()))
     table = spark.range(1).select(F.explode(rows).alias("k")).select(digest(F.col("k.text")).alias("digest"), "k.license")
     return table.groupBy("digest").agg(F.min("license").alias("license"))
 

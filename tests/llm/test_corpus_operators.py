@@ -260,6 +260,17 @@ def test_licences_match_in_other_spellings(spark, odd):
     assert license_digests.scan_licenses(odd, license_digests.known_digests(spark)).count() == len(ODD)
 
 
+def test_whole_licences_and_notices_beside_a_copyright_are_known(spark):
+    texts = dict(license_digests.known_texts()[::-1])
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0"]
+    folder = license_digests.Path(license_digests.__file__).parent / "licenses"
+    rows = [(k, "Copyright (c) 2021, Someone\n\n" + (folder / f"{name}.txt").read_text()) for k, name in enumerate(names)]
+    rows += [(10, texts["MIT"].split("\n\n", 1)[1]), (11, "Copyright 2020 J. Smith. Licensed under the MIT License."), (12, "Licensed under the MIT License. Copyright 2020 X")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_id(license_digests.scan_licenses(docs, license_digests.known_digests(spark)).collect(), "license")
+    assert got == dict(enumerate(names)) | {10: "MIT", 11: "MIT", 12: "MIT"}
+
+
 def test_pipeline_drops_rows_without_or_with_a_shared_id(spark, tmp_path):
     rnd = random.Random(6)
     junk, leak = "".join(rnd.choice("#@$%^&QZXJ0~") for _ in range(400)), prose(900, 60)
