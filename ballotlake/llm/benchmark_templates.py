@@ -9,7 +9,8 @@ is a name depends on what stands before it, so a capitalised one is tried as a n
 
 A Bloom filter of fixed size drops document windows that no item can have before anything is
 shuffled; the exact join decides. Null or empty texts match nothing. An item shorter than a window
-is compared as a whole, and as a template only if it has at least SHORTEST words. Rows without an
+is compared as a whole, and as a template only if it has at least SHORTEST words. With fewer words it says too
+little to be a leak inside a sentence, so it has to fill a line of the document. Rows without an
 id are ignored.
 """
 
@@ -23,18 +24,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotlake.llm.hash_filter import build_filter, in_filter
 from ballotlake.llm.text_arrays import Words, byte_flags, find_words, mix, span_hashes, text_bytes, texts_of, window_hashes
 from ballotlake.session import materialize
 
 WINDOW, SHORTEST = 13, 6
 #: Words other than slots that a template needs to be telling.
 PLAIN_WORDS = 5
-#: 2**27 bits: 16 MB in every task, whatever the number of items.
-FILTER_BITS = 27
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hour hours minute minutes day days week weeks month months year years "
          "percent usd eur gbp dollar dollars cents euro euros meter meters metre metres mile miles mph kmh kb mb gb").split()
 _SPLITS = byte_flags(bytes(x for x in range(128) if not chr(x).isalnum()))
 _ENDS = byte_flags(b".!?:;\n\"")
+_LINE_END = byte_flags(b"\n\r")
 _UPPER, _DIGITS = byte_flags(bytes(range(65, 91))), byte_flags(b"0123456789")
 NUMBER, UNIT, NAME = (np.uint64(x) for x in (11, 12, 13))
 
@@ -68,6 +69,15 @@ def template_slots(data: np.ndarray, words: Words, values: np.ndarray) -> tuple[
     return np.select([number, unit, capital & inner], [NUMBER, UNIT, NAME], np.uint64(0)), capital
 
 
+def line_edges(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each word is the first, and the last, of its line."""
+    lines = np.concatenate([[0], np.cumsum(_LINE_END[data])])
+    first = np.ones(len(words.starts) + 1, bool)
+    first[1:-1] = lines[words.starts[1:]] > lines[words.ends[:-1]]
+    first[words.borders] = True
+    return first[:-1], first[1:]
+
+
 def slot_pattern(values: np.ndarray, slot: np.ndarray, first: np.ndarray, head: np.ndarray, size: int) -> np.ndarray:
     """For each window, a hash of which of its slots hold equal values (0: all differ); `head` is the slot of its first word."""
     out = np.zeros(len(first), np.uint64)
@@ -91,11 +101,15 @@ def windows_of(rows: DataFrame, name: str, sizes: list[int], whole: bool = False
             values = folded_hashes(part.column(1), data, words)
             slot, capital = template_slots(data, words, values)
             plain = np.concatenate([[0], np.cumsum(slot == 0)])
+            begins, ends = line_edges(data, words)
             for size in sizes:
                 passages, first, docs = window_hashes(words, values, size)
                 if whole:
                     use = np.minimum(words.counts, max(sizes))[docs] == size
                     passages, first, docs = passages[use], first[use], docs[use]
+                elif size < SHORTEST:
+                    use = begins[first] & ends[first + size - 1]
+                    passages, first, docs = passages[use], first[use], docs[use]
                 forms = [(mix(passages + np.uint64(size)), None, np.arange(len(first)))]
                 if size >= SHORTEST:
                     rest, second, _ = window_hashes(words, np.where(slot > 0, slot, values), size - 1)
@@ -121,30 +135,6 @@ def windows_of(rows: DataFrame, name: str, sizes: list[int], whole: bool = False
     return texts.mapInArrow(find, f"{name} long, size long, window long, pattern long, passage long")
 
 
-def _places(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    mask = np.uint64((1 << FILTER_BITS) - 1)
-    return (windows & mask).astype(np.int64), ((windows >> np.uint64(32)) & mask).astype(np.int64)
-
-
-def in_filter(bits: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    a, b = _places(windows)
-    return ((bits[a >> 3] >> (a & 7)) & (bits[b >> 3] >> (b & 7)) & 1).astype(bool)
-
-
-def build_filter(items: DataFrame) -> np.ndarray:
-    """The Bloom filter of all item windows: tasks send the bytes they set, merged by Spark."""
-
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = np.concatenate(_places(batch.column(0).to_numpy().view(np.uint64)))
-            yield pa.RecordBatch.from_arrays([pa.array(at >> 3), pa.array(1 << (at & 7))], ["at", "bit"])
-
-    found = items.select("window").mapInArrow(rows, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()  # at most 2**24 rows
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.uint8)
-    return bits
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Pairs doc_id, item_id whose windows meet, with n_windows (distinct ones of the item)."""
     spark = docs.sparkSession
@@ -152,7 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> D
     sizes = sorted(r["size"] for r in items.select("size").distinct().collect())  # at most as many as a window has words
     if not sizes:
         return spark.createDataFrame([], "doc_id long, item_id long, n_windows long")
-    bits = spark.sparkContext.broadcast(build_filter(items))
+    bits = spark.sparkContext.broadcast(build_filter(items.select("window")))
     hits = windows_of(docs, "doc_id", sizes, bits=bits).select("doc_id", "window", "pattern").distinct()
     pairs = hits.join(items.select("item_id", "window", "pattern", "passage"), ["window", "pattern"])
     return pairs.groupBy("doc_id", "item_id").agg(F.count_distinct("passage").alias("n_windows"))

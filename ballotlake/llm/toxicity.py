@@ -23,13 +23,12 @@ from pyspark.sql import functions as F
 
 from ballotlake.llm.text_arrays import byte_flags, find_words, span_hashes, sum_by_text, texts_of
 
-#: At most so many labelled rows are used to learn.
+#: At most so many labelled rows are used to learn. Lexicons hold all telling stems of these rows, so this bounds them too.
 FIT_ROWS = 24_000
 #: Lengths in bytes of the word beginnings that lexicons hold; 99 is the whole word.
 STEMS = (4, 5, 6, 8, 99)
 #: A stem enters a lexicon if it is this many times as frequent in toxic texts; each limit makes a voter.
 RATIOS = (60.0, 12.0)
-LEXICON_ROWS = 50_000
 INSULTS = ("asshole bastard bitch bullshit clown coward cretin creep crap cunt degenerate disgusting dumb dumbass fool freak garbage "
            "hideous idiot idiots imbecile jerk kill loser losers lowlife maggot moron morons pathetic pig prick psycho retard "
            "scum scumbag shit shut slut stupid trash ugly vermin vile whore worthless wretch").split()
@@ -94,7 +93,7 @@ def learn_voters(texts: DataFrame) -> Voters:
     bad, good = (totals["bad"] or 0) + 1, (totals["good"] or 0) + 1
     counts = texts.select("text", "toxic").mapInArrow(rows, "size long, stem long, bad long, good long").groupBy("size", "stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     ratio = (F.col("bad") / bad) / ((F.col("good") + 0.5) / good)
-    table = counts.filter("bad >= 3").withColumn("ratio", ratio).filter(F.col("ratio") >= min(RATIOS)).orderBy(F.desc("bad"), "stem").limit(LEXICON_ROWS).toPandas()
+    table = counts.filter("bad >= 3").withColumn("ratio", ratio).filter(F.col("ratio") >= min(RATIOS)).toPandas()
     pick = lambda n, low, high: np.sort(table["stem"][(table["size"] == n) & (table["ratio"] >= low) & (table["ratio"] < high)].to_numpy(np.int64).view(np.uint64))
     limits = list(zip(RATIOS, (np.inf, *RATIOS[:-1]), strict=True))
     return Voters({(n, low): pick(n, low, high) for n in STEMS for low, high in limits})
@@ -133,9 +132,10 @@ def fit_linear(rows: np.ndarray, target: np.ndarray, penalty: float = 0.1) -> np
 
 def learn(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[Voters, np.ndarray]:
     """Voters and classifier weights from labelled rows (doc_id, toxic)."""
-    chosen = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    chosen = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))  # one row for each id that repeats
     half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2))
     voters = learn_voters(texts.filter(half == 0))
 

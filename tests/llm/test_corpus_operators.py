@@ -165,8 +165,16 @@ def test_leaks_and_changed_numbers_are_found(spark, odd, empty):
     assert benchmark_templates.find_leaks(empty, items).count() == 0
 
 
+def test_very_short_items_must_fill_a_line(spark):
+    docs = ["the river and the lamp", "one\nThe\ntwo", "the", "so who found it", "so\n Who found it?\nnobody"]
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the"), (2, "Who found it")], "item_id long, text string")
+    found = benchmark_templates.find_leaks(docs, items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (4, 2)}
+
+
 def test_short_items_are_found_wherever_they_stand(spark):
-    items = ["Take the green lamp to Hill", "What is 12 times 7 plus 30", "Who found Élan Vital?", "Every winter Anna walks 9 km over the bright road to market"]
+    items = ["Take the green lamp to Hill", "What is 12 times 7 plus 30", "Who found Élan Vital last winter?", "Every winter Anna walks 9 km over the bright road to market"]
     docs = [f"{a}{x}{b}" for x in items for a, b in (("", ""), ("as we said ", " and more"), ("So. ", "! Next"))] + [f"so {x.lower()} then" for x in items]
     docs += ["we read Every winter Anna walks 4 km over the bright road to market", "Take the green lamp to Dale", "What is 12 times 8 plus 30"]
     frame = lambda texts, name: spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string")
