@@ -14,6 +14,7 @@ shorter phrases; no text is carried until the end. Null texts have no words, and
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ballotlake.llm.hash_filter import build_filter, in_filter
+from ballotlake.llm.hash_filter import build_filter, either, in_filter
 from ballotlake.llm.text_arrays import PRIME, byte_flags, find_words, mix, span_hashes, text_bytes, texts_of
 from ballotlake.llm.token_counts import spans
 from ballotlake.session import new_run_dir, small_side
@@ -129,7 +130,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
     words = corpus.filter("key IS NOT NULL")
     active = full = frequent = ever = None
     bits: list[np.ndarray] = []  # for each step of the last circle, a filter of the phrases that reached the threshold
-    step, last = 0, shards - 1
+    filters, step, last = [], 0, shards - 1
     while step <= last:  # a phrase that reaches the threshold keeps its longer ones counting for one more circle
         shard = corpus.filter(F.col("shard") == step % shards)
         parts = []
@@ -137,7 +138,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
             nothing = [F.lit(None).cast("long").alias(c) for c in ("prefix", "suffix")]
             parts.append(shard.filter("key IS NOT NULL").select("key", F.lit(1).cast("long").alias("size"), *nothing, "n", F.lit(-1).alias("since")))
         if frequent is not None:
-            filters = [spark.sparkContext.broadcast(x) for x in (ever, np.bitwise_or.reduce(bits))]
+            filters = [spark.sparkContext.broadcast(x) for x in (ever, reduce(either, bits))]
             found = scan(shard.filter("keys IS NOT NULL").select("keys"), *filters, longest).groupBy(*PHRASE).agg(F.sum("n").alias("n"))
             # The filters let some others through; the joins decide, and say when a phrase became active.
             for side in ("prefix", "suffix"):
@@ -151,11 +152,13 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
         counted = now.groupBy(*PHRASE, "since").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
         counted.write.parquet(f"{folder}/active/{step}")
         active = spark.read.parquet(f"{folder}/active/{step}")
+        while filters:
+            filters.pop().destroy()  # the step is stored, so nothing computes it again
         reached = active.filter(f"n >= {least} AND before < {least}").select("key", "size", F.lit(step).alias("reached"))
         reached.write.parquet(f"{folder}/frequent/step={step}")
         frequent = spark.read.parquet(*(f"{folder}/frequent/step={k}" for k in range(step + 1)))
         bits = [*bits[-shards + 1 :], build_filter(frequent.filter(f"reached = {step} AND size < {longest}").select("key"))]
-        ever = bits[-1] if step == 0 else ever | bits[-1]
+        ever = bits[-1] if step == 0 else either(ever, bits[-1])
         if bits[-1].any():
             last = step + shards
         done = active.filter(f"since = {step - shards} AND n >= {least}").select(*PHRASE, "n")
