@@ -63,21 +63,26 @@ def _bucket(block: F.Column, width: F.Column) -> F.Column:
     return F.floor(block / width).cast("bigint")
 
 
+def round_intervals(events: DataFrame, bucket_blocks: int = BUCKET_BLOCKS) -> DataFrame:
+    """The stored timeline of all deployments with the bucket width of each; ``attach_round`` can share it."""
+    whole = Window.partitionBy(*DEPLOYMENT_KEY)
+    block = F.col("from_pos.block_number")
+    mean_length = F.ceil((F.max(block).over(whole) - F.min(block).over(whole)) / F.count("*").over(whole))
+    width = F.greatest(F.lit(bucket_blocks).cast("bigint"), mean_length)
+    return materialize(round_timeline(events).withColumn("width", width))
+
+
 def attach_round(
-    rows: DataFrame, events: DataFrame, bucket_blocks: int = BUCKET_BLOCKS
+    rows: DataFrame, events: DataFrame, bucket_blocks: int = BUCKET_BLOCKS, intervals: DataFrame | None = None
 ) -> DataFrame:
     """Add ``round_id`` and ``state`` (the state just before the row) to ``rows``.
 
     ``rows`` needs D and the three position columns; ``events`` is the event
     log. An ``ElectionCreated`` row gets its own round and Created. Rows before
     the first creation of their deployment get nulls. One output row per input
-    row.
+    row. ``intervals`` are those of ``events`` if they are known already.
     """
-    whole = Window.partitionBy(*DEPLOYMENT_KEY)
-    block = F.col("from_pos.block_number")
-    mean_length = F.ceil((F.max(block).over(whole) - F.min(block).over(whole)) / F.count("*").over(whole))
-    width = F.greatest(F.lit(bucket_blocks).cast("bigint"), mean_length)
-    timeline = materialize(round_timeline(events).withColumn("width", width))
+    timeline = round_intervals(events, bucket_blocks) if intervals is None else intervals
     bounded = timeline.filter(F.col("to_pos").isNotNull()).select(
         F.col("chain_id").alias("_b_chain"),
         F.col("contract_address").alias("_b_contract"),

@@ -287,6 +287,27 @@ def register_batches(judged: DataFrame, attached: DataFrame) -> DataFrame:
     )
 
 
+def log_completeness(judged: DataFrame, batches: DataFrame, events: DataFrame) -> DataFrame:
+    """Expected against found events of every transaction of a voting contract.
+
+    ``batches`` are the rows of ``register_batches``, ``events`` the event log. Status NO_CALL marks
+    events without a recorded call, such as relayed votes.
+    """
+    registered = batches.groupBy(*CALL_KEY).agg(F.count_if(F.col("element_status") == "REGISTERED").alias("_registered"))
+    accepted = F.col("verdict") == "ACCEPTED"
+    expected = F.when(~accepted, 0).when(F.col("method") == "registerVoters", F.coalesce("_registered", F.lit(0))).otherwise(1)
+    calls = judged.join(registered, CALL_KEY, "left").select(
+        *CALL_KEY, F.col("tx_hash").alias("_call_hash"), "method", "verdict", expected.cast("bigint").alias("expected_events")
+    )
+    found = events.groupBy(*CALL_KEY).agg(F.count("*").alias("_found"), F.min("tx_hash").alias("_event_hash"))
+    n, wanted = F.coalesce("_found", F.lit(0)).cast("bigint"), F.col("expected_events")
+    status = F.when(wanted.isNull(), "NO_CALL").when(n < wanted, "MISSING").when(n > wanted, "UNEXPECTED").otherwise("COMPLETE")
+    return calls.join(found, CALL_KEY, "full").select(
+        *CALL_KEY, F.coalesce("_call_hash", "_event_hash").alias("tx_hash"), "method", "verdict", "expected_events",
+        n.alias("found_events"), status.alias("status"),
+    )
+
+
 def assign_ids(judged: DataFrame) -> DataFrame:
     """Gapless ids of accepted additions (per round) and new rounds (per deployment)."""
     accepted = judged.filter(F.col("verdict") == "ACCEPTED")
@@ -304,14 +325,15 @@ def assign_ids(judged: DataFrame) -> DataFrame:
 
 
 def first_valid_ballots(judged: DataFrame) -> DataFrame:
-    """One row per round and voter with a valid ballot: the earliest one and the attempt count."""
+    """One row per round and voter with an accepted ballot, and the number of attempts.
+
+    A vote relayed through another contract before a wallet's own ballots uses up its vote.
+    """
     votes = judged.filter((F.col("method") == "vote") & F.col("round_id").isNotNull())
     return votes.groupBy(*ROUND_KEY, F.col("sender").alias("voter")).agg(
-        F.min_by(F.struct("candidate_id", "block_number", "tx_index"),
-                 F.when(F.col("_valid"), F.col("_pos"))).alias("b"),
+        F.min(F.when(F.col("verdict") == "ACCEPTED", F.struct("block_number", "tx_index", "candidate_id"))).alias("b"),
         F.count("*").cast("bigint").alias("attempts"),
-        F.count_if("_valid").alias("_n_valid"),
-    ).filter(F.col("_n_valid") > 0).select(
+    ).filter(F.col("b").isNotNull()).select(
         *ROUND_KEY, "voter", "b.candidate_id", "b.block_number", "b.tx_index", "attempts"
     )
 

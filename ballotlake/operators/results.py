@@ -181,6 +181,27 @@ def election_summary(
     )
 
 
+def turnout_by_hour(rounds: DataFrame, votes: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """Votes of every hour since a round started, and their running share of its whitelist.
+
+    ``votes`` has one row per voter with ``voted_at``. Hours without votes are filled in up to the
+    last vote; a round without a start or without votes has no rows.
+    """
+    start = F.unix_seconds("start_time")
+    hour = F.greatest(F.lit(0), F.floor((F.unix_seconds("voted_at") - start) / 3600)).cast("bigint")
+    starts = rounds.filter(F.col("start_time").isNotNull()).select(*ROUND_KEY, "start_time")
+    counts = votes.join(starts, ROUND_KEY).groupBy(*ROUND_KEY, "start_time", hour.alias("hour_no")).agg(F.count("*").alias("votes"))
+    hours = counts.groupBy(*ROUND_KEY, "start_time").agg(F.max("hour_no").alias("last"))
+    hours = hours.select(*ROUND_KEY, "start_time", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")).alias("hour_no"))
+    voters = whitelist.groupBy(*ROUND_KEY).agg(F.count_distinct("wallet").alias("_wallets"))
+    so_far = F.sum("votes").over(Window.partitionBy(*ROUND_KEY).orderBy("hour_no"))  # one row per hour
+    filled = hours.join(counts.drop("start_time"), [*ROUND_KEY, "hour_no"], "left").withColumn("votes", F.coalesce("votes", F.lit(0)).cast("bigint"))
+    return filled.withColumn("votes_so_far", so_far).join(voters, ROUND_KEY, "left").select(
+        *ROUND_KEY, "hour_no", F.timestamp_seconds(start + 3600 * F.col("hour_no")).alias("hour_start"), "votes", "votes_so_far",
+        (F.col("votes_so_far") / F.col("_wallets")).alias("turnout"),
+    )
+
+
 def recent_elections(summary: DataFrame) -> DataFrame:
     """Summaries newest first with a gapless ``position``; ties by chain, contract, round."""
     order = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.functions.abi import EVENT_TOPICS
 from ballotlake.operators import results, rounds
-from ballotlake.operators.asof import attach_round
+from ballotlake.operators.asof import attach_round, round_intervals
 from ballotlake.session import configure, materialize, small_side
 from ballotlake.sources.logs import (
     DEPLOYMENT_KEY, decode_logs, event_log, known_deployments, voting_deployments,
@@ -26,10 +26,10 @@ from ballotlake.sources.tables import Tables
 class ElectionLog:
     """The event log of one folder of input tables, with rounds attributed."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, **frames: DataFrame):
         self.spark = configure(spark)
         self.root = root
-        self.tables = Tables(spark, root)
+        self.tables = Tables(spark, root, **frames)
 
     @cached_property
     def deployments(self) -> DataFrame:
@@ -51,18 +51,31 @@ class ElectionLog:
 
     @cached_property
     def voting_events(self) -> DataFrame:
-        """OK event-log rows of multi-round voting deployments.
+        """OK event-log rows of multi-round voting deployments, without names and images.
 
         Materialized once into the shared checkpoint folder, so the decoding
         runs a single time per job however many reports read the log.
         """
-        keys = small_side(self.voting_deployments.select(*DEPLOYMENT_KEY))
-        return materialize(self.events.join(keys, DEPLOYMENT_KEY, "left_semi"))
+        return materialize(self._of_voting_deployments(self.events.drop("name", "image")))
+
+    def _of_voting_deployments(self, events: DataFrame) -> DataFrame:
+        return events.join(small_side(self.voting_deployments.select(*DEPLOYMENT_KEY)), DEPLOYMENT_KEY, "left_semi")
+
+    @cached_property
+    def intervals(self) -> DataFrame:
+        return round_intervals(self.voting_events)
+
+    @cached_property
+    def candidate_events(self) -> DataFrame:
+        """CandidateAdded rows with their round, name and image; only their logs are decoded."""
+        added = F.lower(F.get("topics", F.lit(0))) == EVENT_TOPICS["CandidateAdded"]
+        rows = event_log(decode_logs(self.tables.raw_logs.filter(added), self.tables.deployments))
+        return attach_round(self._of_voting_deployments(rows), self.voting_events, intervals=self.intervals)
 
     @cached_property
     def attached(self) -> DataFrame:
         """Voting events with the round and state in force at each position."""
-        return attach_round(self.voting_events, self.voting_events)
+        return attach_round(self.voting_events, self.voting_events, intervals=self.intervals)
 
     @cached_property
     def rounds(self) -> DataFrame:
@@ -70,7 +83,7 @@ class ElectionLog:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return results.round_candidates(self.attached)
+        return results.round_candidates(self.candidate_events)
 
     @cached_property
     def votes(self) -> DataFrame:

@@ -15,6 +15,7 @@ from ballotlake.functions import clock
 from ballotlake.functions.addresses import short_address
 
 from ballotlake.operators import results, rounds
+from ballotlake.operators.warehouse import vote_rows
 from ballotlake.plans.context import ElectionLog
 
 
@@ -76,6 +77,12 @@ def run_election_summary(spark: SparkSession, root: str) -> DataFrame:
     return election_summary_of(ElectionLog(spark, root))
 
 
+def run_turnout_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """How turnout grew hour by hour in every round."""
+    log = ElectionLog(spark, root)
+    return results.turnout_by_hour(log.rounds, vote_rows(log.attached), log.registrations)
+
+
 def run_recent_elections(spark: SparkSession, root: str) -> DataFrame:
     """Election summaries newest first."""
     return results.recent_elections(election_summary_of(ElectionLog(spark, root)))

@@ -46,8 +46,8 @@ class LoadInputs(ElectionLog):
     later load passes the ones that the warehouse itself holds.
     """
 
-    def __init__(self, spark: SparkSession, root: str, sync_state: DataFrame | None = None):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, sync_state: DataFrame | None = None, **frames: DataFrame):
+        super().__init__(spark, root, **frames)
         self.sync_state = self.tables.sync_state if sync_state is None else sync_state
 
     @property
@@ -96,14 +96,14 @@ class LoadResult:
 
 def seed_tables(log: LoadInputs) -> dict[str, DataFrame]:
     """The warehouse as an earlier load left it: the event log up to each cursor."""
-    att = wh.up_to_cursor(log.attached, log.cursors)
+    att, added = (wh.up_to_cursor(rows, log.cursors) for rows in (log.attached, log.candidate_events))
     regs = att.filter((F.col("event_name") == "VoterRegistered") & F.col("round_id").isNotNull()).select(
         *rounds_op.ROUND_KEY, F.col("voter").alias("wallet"), "block_number", "tx_index", "log_index",
         "block_time",
     )
     return {
         "rounds": rounds_op.build_rounds(att, log.deployments),
-        "candidates": wh.candidates_table(results.round_candidates(att), results.round_votes(att)),
+        "candidates": wh.candidates_table(results.round_candidates(added), results.round_votes(att)),
         "whitelist": wh.whitelist_rows(regs, log.deployments).select(*wh.WHITELIST_COLUMNS),
         "votes": wh.vote_rows(att).select(*wh.VOTE_COLUMNS),
         "event_log": wh.event_log_rows(att).dropDuplicates(wh.EVENT_LOG_KEY).select(*wh.EVENT_LOG_COLUMNS),
@@ -122,9 +122,12 @@ def full_tables(log: ElectionLog) -> dict[str, DataFrame]:
     }
 
 
-def _seed_if_empty(store: Warehouse, log: LoadInputs, load_id: str) -> None:
-    """Fill each table that an unfinished first load hasn't reached; a finished load has cursors."""
-    if store.read("sync_state") is not None:
+def seed_if_empty(store: Warehouse, log: LoadInputs, load_id: str) -> None:
+    """Fill each table that an unfinished first load hasn't reached; a finished load has cursors.
+
+    Without cursors there was no earlier load, so there is nothing to fill in.
+    """
+    if store.read("sync_state") is not None or log.cursors.isEmpty():
         return
     seed = seed_tables(log)
     for name in ("rounds", "candidates", "whitelist", "votes", "event_log"):
@@ -138,7 +141,7 @@ def _seed_if_empty(store: Warehouse, log: LoadInputs, load_id: str) -> None:
 def sync_warehouse(log: LoadInputs, store: Warehouse, load_id: str | None = None) -> LoadResult:
     """One incremental load into ``store``; the cursor is written last."""
     load_id = load_id or new_load_id()
-    _seed_if_empty(store, log, load_id)
+    seed_if_empty(store, log, load_id)
     ranges = log.ranges
     # 1. Rows that fail decoding are kept aside with their reason.
     bad = wh.in_ranges(quarantine(log.pending_decoded), ranges)

@@ -79,11 +79,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables of one folder: ``Tables(spark, root).raw_logs``."""
+    """Lazy access to the input tables of one folder: ``Tables(spark, root).raw_logs``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Frames given by name stand in for the table of that name.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **frames: DataFrame):
         self.spark = spark
         self.root = root
+        vars(self).update(frames)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in INPUT_SCHEMAS:
