@@ -100,6 +100,8 @@ class Warehouse:
             df = self.spark.read.schema(df.drop("load").schema).parquet(path)
         if "block_range" in df.columns:
             df = df.drop("block_range")
+        if "load" in df.columns:
+            df = self._newest(name, df)
         # Partition folders come back with inferred types; restore the declared ones.
         return df.withColumn("chain_id", F.col("chain_id").cast("bigint"))
 
@@ -123,6 +125,25 @@ class Warehouse:
         commit = self.spark.range(1).select(F.lit(name).alias("name"), F.lit(load).alias("load"))
         commit.coalesce(1).write.mode("append").parquet(self.table_path("commits"))
 
+    def _newest(self, name: str, df: DataFrame) -> DataFrame:
+        """The rows that each deployment's latest replacement wrote; none of a replacement without its mark."""
+        marks = self._read(f"{name}_marks")
+        if marks is None:
+            return df.drop("load").limit(0)
+        newest = marks.groupBy("chain_id", "contract_address").agg(F.max("load").alias("load"))
+        return df.join(newest, ["chain_id", "contract_address", "load"], "left_semi").drop("load")
+
+    def replace(self, name: str, df: DataFrame, deployments: DataFrame) -> None:
+        """Put ``df`` in place of all rows that a large table has of ``deployments``; other rows stay as they are.
+
+        Rows are only added. Those of the newest mark of a deployment count, and the mark is written last.
+        """
+        marks = self._read(f"{name}_marks")
+        last = None if marks is None else marks.agg(F.max("load")).first()[0]
+        load = F.lit(f"{int((last or '0').split('-')[0]) + 1:09d}-{uuid.uuid4().hex}")
+        self.append(name, df.withColumn("load", load))
+        deployments.select("chain_id", "contract_address", load.alias("load")).write.mode("append").parquet(self.table_path(f"{name}_marks"))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append new rows of a large table, partitioned for pruning."""
         parts = APPEND_TABLES[name]

@@ -17,19 +17,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ballotlake.operators import audit, results, rounds as rounds_op, warehouse as wh
 from ballotlake.operators.asof import attach_round
-from ballotlake.session import configure, new_run_dir, ship_package, small_side
+from ballotlake.session import configure, materialize, new_run_dir, ship_package, small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY, LOG_POSITION, decode_logs, event_log, voting_deployments
-from ballotlake.sources.store import Warehouse
+from ballotlake.sources.store import Warehouse, new_load_id
 from ballotlake.sources.tables import INPUT_SCHEMAS, Tables, table_path
 
 CONFIRMATIONS = 3
 
-ROUND_SCHEMA = (
-    "election_id STRING, chain_id BIGINT, contract_address STRING, round_id BIGINT, admin_address STRING, "
-    "state STRING, created_at TIMESTAMP, start_time TIMESTAMP, end_time TIMESTAMP, ended_at TIMESTAMP, "
-    "candidate_count BIGINT"
-)
-
 
 def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the files of input table ``name`` with its declared schema."""
@@ -60,77 +54,83 @@ def _confirmed(decoded: DataFrame, heads: DataFrame, confirmations: int = CONFIR
     ).drop("latest_block")
 
 
-class ConfirmedLoader:
-    """foreachBatch body: land rows, release confirmed events once, refresh touched rounds."""
+class ConfirmedEvents:
+    """Events of a stream, held until they are deep enough and then released once.
 
-    def __init__(self, spark: SparkSession, root: str, store: Warehouse):
-        self.spark = spark
-        self.tables = Tables(spark, root)
-        self.store = store
+    Each batch decodes only its own rows; held ones are stored decoded. A release can also be run
+    without any batch, so a new chain head alone sets held events free.
+    """
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        store = self.store
-        store.append("landing", batch.withColumn("contract_address", F.lower("contract_address")))
-        landed = store.read("landing")
-        decoded = decode_logs(landed, self.tables.deployments)
-        confirmed = _confirmed(event_log(decoded), self.tables.heads)
-        keys = small_side(voting_deployments(self.tables.deployments).select(*DEPLOYMENT_KEY))
-        confirmed = confirmed.join(keys, DEPLOYMENT_KEY, "left_semi")
-        released = store.read("released")
-        fresh = confirmed if released is None else confirmed.join(released.select(*LOG_POSITION), LOG_POSITION, "left_anti")
-        fresh = fresh.checkpoint(eager=True)
-        if fresh.isEmpty():
-            return
-        self.refresh(fresh, released)
-        store.append("released", fresh)  # last, so that a batch stopped before it is done anew
+    def __init__(self, tables: Tables, store: Warehouse, only: DataFrame | None = None):
+        self.tables, self.store, self.only = tables, store, only
+
+    def land(self, batch: DataFrame) -> None:
+        """Store the batch's well-formed events, each position once."""
+        events = event_log(decode_logs(batch, self.tables.deployments))
+        if self.only is not None:
+            events = events.join(small_side(self.only.select(*DEPLOYMENT_KEY)), DEPLOYMENT_KEY, "left_semi")
+        landed = self.store.read("landing")
+        self.store.append("landing", events if landed is None else events.join(landed.select(*LOG_POSITION), LOG_POSITION, "left_anti"))
+
+    def fresh(self) -> DataFrame | None:
+        """Held events that the chains' heads allow now; None without any."""
+        landed, released = self.store.read("landing"), self.store.read("released")
+        if landed is None:
+            return None
+        held = landed if released is None else landed.join(released.select(*LOG_POSITION), LOG_POSITION, "left_anti")
+        fresh = materialize(_confirmed(held, self.tables.heads))
+        return None if fresh.isEmpty() else fresh
+
+    def release(self) -> None:
+        fresh = self.fresh()
+        if fresh is not None:
+            self.store.append("released", fresh)
+
+
+class ConfirmedLoader(ConfirmedEvents):
+    """Loads released events into warehouse tables, deployment by deployment."""
 
-    def refresh(self, fresh: DataFrame, released: DataFrame | None) -> None:
-        """Recompute the warehouse tables of the deployments this batch touched."""
-        store = self.store
-        touched = fresh.select(*DEPLOYMENT_KEY).distinct()
+    def __init__(self, tables: Tables, store: Warehouse):
+        super().__init__(tables, store, voting_deployments(tables.deployments))
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        self.land(batch)
+        self.release()
+
+    def release(self) -> None:
+        fresh = self.fresh()
+        if fresh is not None:
+            self.refresh(fresh)
+            self.store.append("released", fresh)  # last, so that a batch stopped before it is done anew
+
+    def refresh(self, fresh: DataFrame) -> None:
+        """Write anew all rows of the deployments with fresh events: a late event can move earlier ones to another round."""
+        store, released = self.store, self.store.read("released")
+        touched = materialize(fresh.select(*DEPLOYMENT_KEY).distinct())
         events = fresh if released is None else released.join(small_side(touched), DEPLOYMENT_KEY, "left_semi").unionByName(fresh)
         attached = attach_round(events, events)
-        deployments = voting_deployments(self.tables.deployments)
-        new_rounds = rounds_op.build_rounds(attached, deployments)
+        new_rounds = rounds_op.build_rounds(attached, self.only)
         old = store.read("rounds")
         kept = None if old is None else old.join(small_side(touched), DEPLOYMENT_KEY, "left_anti")
-        merged = new_rounds if kept is None else kept.unionByName(new_rounds)
-        store.write_snapshot("rounds", merged, f"{_stamp()}")
+        store.write_snapshot("rounds", new_rounds if kept is None else kept.unionByName(new_rounds), new_load_id())
         regs = attached.filter((F.col("event_name") == "VoterRegistered") & F.col("round_id").isNotNull()).select(
             *rounds_op.ROUND_KEY, F.col("voter").alias("wallet"), "block_number", "tx_index", "log_index", "block_time"
         )
-        for name, rows, key, cols in (
-            ("whitelist", wh.whitelist_rows(regs, deployments), rounds_op.ROUND_KEY + ["wallet"], wh.WHITELIST_COLUMNS),
-            ("votes", wh.vote_rows(attached), rounds_op.ROUND_KEY + ["voter"], wh.VOTE_COLUMNS),
-        ):
-            target = store.read(name)
-            if target is None:
-                target = rows.select(*cols).limit(0)
-            added, _ = wh.append_keyed(target, rows, key, cols)
-            store.append(name, added)
-        target = store.read("event_log")
-        new_log = wh.event_log_rows(attached)
-        if target is None:
-            target = new_log.select(*wh.EVENT_LOG_COLUMNS).limit(0)
-        added, _ = wh.append_event_log(target, new_log)
-        store.append("event_log", added)
-
-
-def _stamp() -> str:
-    from ballotlake.sources.store import new_load_id
-
-    return new_load_id()
-
-
-def stream_sync(spark: SparkSession, root: str, store: Warehouse, checkpoint: str) -> DataFrame:
-    """Load arriving logs into ``store`` until the source is drained; returns the rounds table."""
+        store.replace("whitelist", wh.whitelist_rows(regs, self.only).select(*wh.WHITELIST_COLUMNS), touched)
+        store.replace("votes", wh.vote_rows(attached).select(*wh.VOTE_COLUMNS), touched)
+        store.replace("event_log", wh.event_log_rows(attached).select(*wh.EVENT_LOG_COLUMNS), touched)
+
+
+def stream_sync(spark: SparkSession, root: str, store: Warehouse, checkpoint: str, **frames: DataFrame) -> DataFrame:
+    """Load arriving logs into ``store`` until the source is drained; returns the rounds table.
+
+    Held events that the heads allow by now are released first. ``frames`` stand in for input tables.
+    """
     configure(spark)
-    loader = ConfirmedLoader(spark, root, store)
+    loader = ConfirmedLoader(Tables(spark, root, **frames), store)
+    loader.release()
     _run(read_stream(spark, root, "raw_logs").writeStream.foreachBatch(loader), checkpoint)
-    rounds_df = store.read("rounds")
-    if rounds_df is None:
-        return spark.createDataFrame([], ROUND_SCHEMA)
-    return rounds_df.select(*rounds_op.ROUND_COLUMNS)
+    return store.table("rounds").select(*rounds_op.ROUND_COLUMNS)
 
 
 def run_stream_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -138,29 +138,25 @@ def run_stream_sync(spark: SparkSession, root: str) -> DataFrame:
     return stream_sync(spark, root, Warehouse(spark, base + "/warehouse"), base + "/checkpoint")
 
 
-def run_release_confirmed(spark: SparkSession, root: str) -> DataFrame:
-    """Events released once they are three blocks deep; shallower rows stay landed."""
-    base = new_run_dir(spark, "release_confirmed")
-    store = Warehouse(spark, base + "/warehouse")
-    tables = Tables(spark, root)
+def release_confirmed(spark: SparkSession, root: str, store: Warehouse, checkpoint: str, **frames: DataFrame) -> DataFrame:
+    """Events released once they are three blocks deep; shallower ones stay held in ``store``."""
+    configure(spark)
+    events = ConfirmedEvents(Tables(spark, root, **frames), store)
+    events.release()
 
-    def release(batch: DataFrame, epoch_id: int) -> None:
-        store.append("landing", batch.withColumn("contract_address", F.lower("contract_address")))
-        decoded = decode_logs(store.read("landing"), tables.deployments)
-        confirmed = _confirmed(event_log(decoded), tables.heads)
-        released = store.read("released")
-        fresh = confirmed if released is None else confirmed.join(
-            released.select(*LOG_POSITION), LOG_POSITION, "left_anti"
-        )
-        store.append("released", fresh)
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        events.land(batch)
+        events.release()
 
-    configure(spark)
-    _run(read_stream(spark, root, "raw_logs").writeStream.foreachBatch(release), base + "/checkpoint")
+    _run(read_stream(spark, root, "raw_logs").writeStream.foreachBatch(step), checkpoint)
     out = store.read("released")
-    cols = ["chain_id", "contract_address", "block_number", "tx_index", "log_index", "tx_hash", "event_name"]
-    if out is None:
-        return decode_logs(tables.raw_logs, tables.deployments).select(*cols).limit(0)
-    return out.select(*cols)
+    rows = event_log(decode_logs(events.tables.raw_logs, events.tables.deployments)).limit(0) if out is None else out
+    return rows.select("chain_id", "contract_address", "block_number", "tx_index", "log_index", "tx_hash", "event_name")
+
+
+def run_release_confirmed(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "release_confirmed")
+    return release_confirmed(spark, root, Warehouse(spark, base + "/warehouse"), base + "/checkpoint")
 
 
 def run_dedupe_stream(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
@@ -174,40 +170,54 @@ def run_dedupe_stream(spark: SparkSession, root: str, delay: str = "10 minutes")
     return spark.read.schema(INPUT_SCHEMAS["raw_logs"]).parquet(base + "/out")
 
 
-def run_live_tally(spark: SparkSession, root: str) -> DataFrame:
-    """Running counts per candidate, upserted into a stored table on every batch."""
+LIVE_TALLY = "chain_id BIGINT, contract_address STRING, round_id BIGINT, candidate_id BIGINT, vote_count BIGINT, is_leader BOOLEAN"
+
+
+def live_tally(spark: SparkSession, root: str, store: Warehouse, checkpoint: str, **frames: DataFrame) -> DataFrame:
+    """Counts per candidate, upserted into ``store`` on every batch; a stopped run goes on from there.
+
+    A batch recounts the deployments it has events of, because a round or candidate that arrives late
+    also changes what earlier votes count for. ``frames`` stand in for input tables.
+    """
     configure(spark)
-    base = new_run_dir(spark, "live_tally")
-    store = Warehouse(spark, base + "/warehouse")
-    tables = Tables(spark, root)
+    tables = Tables(spark, root, **frames)
+    keys = small_side(voting_deployments(tables.deployments).select(*DEPLOYMENT_KEY))
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        decoded = event_log(decode_logs(batch, tables.deployments))
-        keys = small_side(voting_deployments(tables.deployments).select(*DEPLOYMENT_KEY))
-        decoded = decoded.join(keys, DEPLOYMENT_KEY, "left_semi")
+        decoded = event_log(decode_logs(batch, tables.deployments)).join(keys, DEPLOYMENT_KEY, "left_semi").drop("name", "image")
         seen = store.read("events")
-        fresh = decoded if seen is None else decoded.join(seen.select(*LOG_POSITION), LOG_POSITION, "left_anti")
-        fresh = fresh.checkpoint(eager=True)
+        fresh = materialize(decoded if seen is None else decoded.join(seen.select(*LOG_POSITION), LOG_POSITION, "left_anti"))
         if fresh.isEmpty():
             return
-        touched = small_side(fresh.select(*DEPLOYMENT_KEY).distinct())
+        touched = small_side(materialize(fresh.select(*DEPLOYMENT_KEY).distinct()))
         events = fresh if seen is None else seen.join(touched, DEPLOYMENT_KEY, "left_semi").unionByName(fresh)
-        attached = attach_round(events, events)
+        attached = attach_round(events, events).withColumns({"name": F.lit(""), "image": F.lit("")})
         counts = results.tally(results.round_candidates(attached), results.round_votes(attached))
-        built = rounds_op.build_rounds(attached, tables.deployments)
-        leader = results.winner(built, counts).select(*rounds_op.ROUND_KEY, "winner_id")
+        leader = results.winner(counts.select(*rounds_op.ROUND_KEY).distinct(), counts).select(*rounds_op.ROUND_KEY, "winner_id")
         scored = counts.join(leader, rounds_op.ROUND_KEY, "left").select(
-            *results.TALLY_KEY, "vote_count",
-            F.coalesce(F.col("candidate_id") == F.col("winner_id"), F.lit(False)).alias("is_leader"),
+            *results.TALLY_KEY, "vote_count", F.coalesce(F.col("candidate_id") == F.col("winner_id"), F.lit(False)).alias("is_leader")
         )
         old = store.read("candidates")
         kept = None if old is None else old.join(touched, DEPLOYMENT_KEY, "left_anti")
-        store.write_snapshot("candidates", scored if kept is None else kept.unionByName(scored), _stamp())
+        store.write_snapshot("candidates", scored if kept is None else kept.unionByName(scored), new_load_id())
         store.append("events", fresh)  # last, so that a batch stopped before it is done anew
 
-    _run(read_stream(spark, root, "raw_logs").writeStream.foreachBatch(upsert), base + "/checkpoint")
+    _run(read_stream(spark, root, "raw_logs").writeStream.foreachBatch(upsert), checkpoint)
     out = store.read("candidates")
-    return out.select(*results.TALLY_KEY, "vote_count", "is_leader")
+    return spark.createDataFrame([], LIVE_TALLY) if out is None else out.select(*results.TALLY_KEY, "vote_count", "is_leader")
+
+
+def run_live_tally(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "live_tally")
+    return live_tally(spark, root, Warehouse(spark, base + "/warehouse"), base + "/checkpoint")
+
+
+def compare_tallies(live: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored live counts beside those of ``tally``; a candidate that one side lacks doesn't match."""
+    live = live.withColumnRenamed("vote_count", "streamed_votes")
+    both = live.join(batch.select(*results.TALLY_KEY, F.col("vote_count").alias("batch_votes")), results.TALLY_KEY, "full")
+    matches = F.coalesce(F.col("streamed_votes") == F.col("batch_votes"), F.lit(False))
+    return both.select(*results.TALLY_KEY, "streamed_votes", "batch_votes", matches.alias("matches"), "is_leader")
 
 
 # State of one (round, wallet) across batches: has it voted, and which of its calls were judged.
