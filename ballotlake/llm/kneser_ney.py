@@ -28,6 +28,8 @@ from ballotlake.session import new_run_dir, small_side
 ORDER = 5
 #: The most frequent runs that every task holds in memory (12 bytes each).
 HEAD_ROWS = 400_000
+#: Text bytes handled at once, each as several 64-bit numbers, and distinct runs that a task adds up before it sends them.
+CHUNK_BYTES, MOST_RUNS = 600_000, 1_000_000
 #: The bound lies SLACK times as far above the median of a language as its upper quantile.
 QUANTILES, SLACK = (0.5, 0.998), 1.3
 #: Every document counts as if it had so many more bytes of its language's usual text.
@@ -54,11 +56,11 @@ def count_runs(docs: DataFrame) -> DataFrame:
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         flush = lambda: pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["run", "n"])
-        for _, data, offsets in texts_of(batches, "text"):
+        for _, data, offsets in texts_of(batches, "text", CHUNK_BYTES):
             new, n = np.unique(byte_runs(data, offsets), return_counts=True)
             keys, back = np.unique(np.concatenate([keys, new]), return_inverse=True)
             counts = np.bincount(back, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-            if len(keys) > 2_000_000:
+            if len(keys) > MOST_RUNS:
                 yield flush()
                 keys, counts = keys[:0], counts[:0]
         yield flush()
@@ -125,7 +127,7 @@ def surprise(docs: DataFrame, model: Model, folder: str, key: str = "doc_id") ->
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, costs = shared.value
         row = TaskContext.get().partitionId() << 40
-        for part, data, offsets in texts_of(batches, "text"):
+        for part, data, offsets in texts_of(batches, "text", CHUNK_BYTES):
             n = part.num_rows
             runs, back = np.unique(byte_runs(data, offsets), return_inverse=True)
             at = np.minimum(np.searchsorted(keys, runs), max(len(keys) - 1, 0))
@@ -151,6 +153,7 @@ def surprise(docs: DataFrame, model: Model, folder: str, key: str = "doc_id") ->
     names = ["row", "key", "doc_id", "lang", "run", "n", "total"]
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     texts.mapInArrow(rows, "row long, key long, doc_id long, lang string, run long, n long, total double").write.parquet(f"{folder}/lookups")
+    shared.destroy()  # the lookups are stored
     found = spark.read.parquet(f"{folder}/lookups")
     rest = found.filter("run IS NOT NULL").select("row", "run", "n")
     scored = model.score(rest.select("run").distinct())

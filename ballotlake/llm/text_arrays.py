@@ -156,8 +156,8 @@ def with_salt(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return mix(hashes + mix(docs.astype(np.uint64) + np.uint64(1)))
 
 
-def texts_of(rows: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Each chunk of the batches with the bytes and borders of its texts."""
+def texts_of(rows: Iterable[pa.RecordBatch], column: str, most: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each chunk of the batches, of about `most` bytes, with the bytes and borders of its texts."""
     for batch in rows:
-        for part in chunks(batch, column):
+        for part in chunks(batch, column, most):
             yield part, *text_bytes(part.column(part.schema.get_field_index(column)))
