@@ -27,13 +27,16 @@ from ballotlake.llm.text_arrays import PRIME, byte_flags, find_words, mix, span_
 from ballotlake.llm.token_counts import spans
 from ballotlake.session import new_run_dir, small_side
 
-SHARDS, LONGEST, LEAST = 4, 4, 30
+#: Few shards keep running counts small, as each is merged once for every further shard of the circle.
+SHARDS, LONGEST, LEAST = 2, 4, 30
+#: Frequent phrases that a scan joins without a shuffle; each takes two numbers.
+JOINED_ROWS = 1_000_000
 #: A phrase goes if a longer one holds it in so many of 100 cases.
 COVERED, TOP = 80, 2000
 #: Parts in which a language's best phrases are picked before they are ranked together.
 PARTS = 64
 #: Words handled at once by a task.
-CHUNK_WORDS = 500_000
+CHUNK_WORDS = 1_500_000
 STOPS = b".,;:!?\n\v\f\r"
 _SPLITS, _STOPS = byte_flags(b" \t" + STOPS), byte_flags(STOPS)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -142,7 +145,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
             found = scan(shard.filter("keys IS NOT NULL").select("keys"), *filters, longest).groupBy(*PHRASE).agg(F.sum("n").alias("n"))
             # The filters let some others through; the joins decide, and say when a phrase became active.
             for side in ("prefix", "suffix"):
-                found = found.join(small_side(frequent.select(F.col("key").alias(side), F.col("reached").alias(f"{side}_reached"))), side)
+                found = found.join(small_side(frequent.select(F.col("key").alias(side), F.col("reached").alias(f"{side}_reached")), JOINED_ROWS), side)
             found = found.withColumn("since", F.greatest("prefix_reached", "suffix_reached")).filter(f"since >= {step - shards}")
             parts.append(found.select(*PHRASE, "n", "since"))
         now = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
