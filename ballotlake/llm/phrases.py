@@ -142,7 +142,7 @@ def count_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
             parts.append(shard.filter("key IS NOT NULL").select("key", F.lit(1).cast("long").alias("size"), *nothing, "n", F.lit(-1).alias("since")))
         if frequent is not None:
             filters = [spark.sparkContext.broadcast(x) for x in (ever, reduce(either, bits))]
-            found = scan(shard.filter("keys IS NOT NULL").select("keys"), *filters, longest).groupBy(*PHRASE).agg(F.sum("n").alias("n"))
+            found = scan(shard.filter("keys IS NOT NULL").select("keys"), *filters, longest)
             # The filters let some others through; the joins decide, and say when a phrase became active.
             for side in ("prefix", "suffix"):
                 found = found.join(small_side(frequent.select(F.col("key").alias(side), F.col("reached").alias(f"{side}_reached")), JOINED_ROWS), side)
