@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.functions.addresses import canon
 from ballotlake.operators.asof import position
-from ballotlake.operators.audit import distinct_calls
+from ballotlake.operators.audit import CALL_KEY, distinct_calls
 from ballotlake.operators.ordering import number_rows
 from ballotlake.session import small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY, known_deployments
@@ -73,6 +73,28 @@ def audit_legacy_calls(calls: DataFrame, deployments: DataFrame) -> DataFrame:
     return adds.select(*LEGACY_COLUMNS).unionByName(votes.select(*LEGACY_COLUMNS))
 
 
+def legacy_results(calls: DataFrame, audited: DataFrame) -> DataFrame:
+    """Accepted votes of every accepted candidate, and each contract's winner: most votes, ties to the lowest id.
+
+    ``audited`` comes from ``audit_legacy_calls``. Nobody wins a contract without votes.
+    """
+    accepted = audited.filter("verdict = 'ACCEPTED'")
+    named = distinct_calls(calls).select(*CALL_KEY, "name", canon(F.col("candidate_address")).alias("candidate_address"))
+    in_order = Window.partitionBy(*DEPLOYMENT_KEY).orderBy("block_number", "tx_index")
+    added = accepted.filter("method = 'addCandidate'").join(named, CALL_KEY).select(
+        *DEPLOYMENT_KEY, F.row_number().over(in_order).cast("bigint").alias("candidate_id"), "name", "candidate_address"
+    )
+    counts = accepted.filter("method = 'vote'").groupBy(*DEPLOYMENT_KEY, "candidate_id").agg(F.count("*").alias("vote_count"))
+    winners = counts.groupBy(*DEPLOYMENT_KEY).agg(
+        F.max_by("candidate_id", F.struct("vote_count", -F.col("candidate_id"))).alias("_winner")
+    )
+    return added.join(counts, [*DEPLOYMENT_KEY, "candidate_id"], "left").join(winners, DEPLOYMENT_KEY, "left").select(
+        *DEPLOYMENT_KEY, "candidate_id", "name", "candidate_address",
+        F.coalesce("vote_count", F.lit(0)).cast("bigint").alias("vote_count"),
+        F.coalesce(F.col("candidate_id") == F.col("_winner"), F.lit(False)).alias("is_winner"),
+    )
+
+
 def deployment_registry(creations: DataFrame) -> DataFrame:
     """Contracts each factory created, in creation order, with owner and deadline.
 

@@ -27,7 +27,7 @@ from ballotlake.session import materialize, new_run_dir, small_side
 from ballotlake.sources.logs import (
     DEPLOYMENT_KEY, LIFECYCLE_EVENTS, LOG_POSITION, decode_logs, event_log, quarantine, scan_logs,
 )
-from ballotlake.sources.ranges import cursors, log_chunk_plan, pending_ranges
+from ballotlake.sources.ranges import cursors, log_chunk_plan, logs_of_chunks, pending_ranges
 from ballotlake.sources.snapshots import first_per_candidate, latest_snapshots, load_candidate_snapshot
 from ballotlake.sources.store import SNAPSHOT_TABLES, Warehouse, new_load_id
 
@@ -301,6 +301,12 @@ def run_log_chunk_plan(spark: SparkSession, root: str) -> DataFrame:
     return log_chunk_plan(LoadInputs(spark, root).ranges)
 
 
+def run_extract_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log rows of all pending ranges, chunk by chunk."""
+    log = LoadInputs(spark, root)
+    return logs_of_chunks(log.ranges, log.tables.raw_logs)
+
+
 def run_scan_logs(spark: SparkSession, root: str) -> DataFrame:
     log = LoadInputs(spark, root)
     out = scan_logs(log.events, log.ranges)

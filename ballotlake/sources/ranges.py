@@ -77,6 +77,24 @@ def log_chunk_plan(ranges: DataFrame, step: int = CHUNK_BLOCKS) -> DataFrame:
     )
 
 
+def logs_of_chunks(ranges: DataFrame, raw_logs: DataFrame, step: int = CHUNK_BLOCKS) -> DataFrame:
+    """Stored log rows of every chunk of ``log_chunk_plan``, with its ``chunk_index``.
+
+    This serves a load from logs that were fetched already. The overall bounds are literals, so the scan
+    skips files and row groups outside the pending blocks; a row's chunk follows from its block.
+    """
+    live = ranges.filter(~F.col("is_empty")).select(*DEPLOYMENT_KEY, "from_block", "to_block")
+    low, high = live.agg(F.min("from_block"), F.max("to_block")).first()
+    if low is None:
+        low, high = 0, -1
+    rows = raw_logs.select(*RAW_LOG_COLUMNS).filter(F.col("block_number").between(low, high))
+    inside = rows.withColumn("contract_address", canon(F.col("contract_address"))).join(small_side(live), DEPLOYMENT_KEY).filter(
+        F.col("block_number").between(F.col("from_block"), F.col("to_block"))
+    )
+    chunk = F.floor((F.col("block_number") - F.col("from_block")) / step).cast("int")
+    return inside.select(*RAW_LOG_COLUMNS, chunk.alias("chunk_index"))
+
+
 class ChunkFailed(RuntimeError):
     """A chunk could not be fetched even at the smallest step."""
 

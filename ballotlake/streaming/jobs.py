@@ -100,8 +100,12 @@ class ConfirmedLoader(ConfirmedEvents):
     def release(self) -> None:
         fresh = self.fresh()
         if fresh is not None:
-            self.refresh(fresh)
-            self.store.append("released", fresh)  # last, so that a batch stopped before it is done anew
+            self.load(fresh)
+
+    def load(self, fresh: DataFrame) -> None:
+        """Bring stored events that the tables lack into them."""
+        self.refresh(fresh)
+        self.store.append("released", fresh)  # last, so that a batch stopped before it is done anew
 
     def refresh(self, fresh: DataFrame) -> None:
         """Write anew all rows of the deployments with fresh events: a late event can move earlier ones to another round."""
@@ -109,10 +113,11 @@ class ConfirmedLoader(ConfirmedEvents):
         touched = materialize(fresh.select(*DEPLOYMENT_KEY).distinct())
         events = fresh if released is None else released.join(small_side(touched), DEPLOYMENT_KEY, "left_semi").unionByName(fresh)
         attached = attach_round(events, events)
-        new_rounds = rounds_op.build_rounds(attached, self.only)
-        old = store.read("rounds")
-        kept = None if old is None else old.join(small_side(touched), DEPLOYMENT_KEY, "left_anti")
-        store.write_snapshot("rounds", new_rounds if kept is None else kept.unionByName(new_rounds), new_load_id())
+        candidates = wh.candidates_table(results.round_candidates(attached), results.round_votes(attached))
+        for name, rows in (("rounds", rounds_op.build_rounds(attached, self.only)), ("candidates", candidates)):
+            old = store.read(name)
+            kept = None if old is None else old.join(small_side(touched), DEPLOYMENT_KEY, "left_anti")
+            store.write_snapshot(name, rows if kept is None else kept.unionByName(rows), new_load_id())
         regs = attached.filter((F.col("event_name") == "VoterRegistered") & F.col("round_id").isNotNull()).select(
             *rounds_op.ROUND_KEY, F.col("voter").alias("wallet"), "block_number", "tx_index", "log_index", "block_time"
         )

@@ -29,7 +29,7 @@ def test_late_rounds_moved_heads_and_restarts_equal_the_batch_tables(spark, data
     want = full_tables(ElectionLog(spark, root))
     rows = lambda df: sorted(map(str, df.collect()))
     assert rows(rounds) == rows(want["rounds"].select(*rounds.columns))
-    for name, skip in (("votes", []), ("whitelist", []), ("event_log", ["ingested_at"])):
+    for name, skip in (("candidates", []), ("votes", []), ("whitelist", []), ("event_log", ["ingested_at"])):
         got = store.table(name).drop(*skip)
         assert rows(got) == rows(want[name].select(*got.columns)), name
     assert rows(jobs.compare_tallies(live, run_tally(spark, root)).filter("NOT matches")) == []
