@@ -6,27 +6,17 @@ taken inside stretches of blocks; what the earlier stretches add is joined on, o
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotlake.operators.asof import BUCKET_BLOCKS, POSITION_COLUMNS, position
 from ballotlake.operators.audit import CALL_KEY, round_facts, wallet_facts
+from ballotlake.operators.ordering import with_earlier
 from ballotlake.operators.results import TALLY_KEY
 from ballotlake.operators.rounds import ROUND_KEY
 from ballotlake.session import materialize, small_side
 
 
-def _with_earlier(
-    rows: DataFrame, key: list[str], combine: Callable[[F.Column], F.Column], value: F.Column, name: str
-) -> DataFrame:
-    """Add ``name``: ``value`` combined over the rows of ``key`` in all earlier stretches; null in the first."""
-    stretches = rows.groupBy(*key, "_stretch").agg(combine(value).alias(name))
-    before = Window.partitionBy(*key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.join(stretches.select(*key, "_stretch", combine(F.col(name)).over(before).alias(name)), [*key, "_stretch"])
-
-
 def _inside(key: list[str], last: int = Window.currentRow) -> Window:
     return Window.partitionBy(*key, "_stretch").orderBy(*POSITION_COLUMNS).rowsBetween(Window.unboundedPreceding, last)
 
@@ -43,10 +33,10 @@ def lead_changes(candidates: DataFrame, attached: DataFrame, stretch_blocks: int
     first = votes.groupBy(*TALLY_KEY, "voter").agg(F.min(F.struct(*POSITION_COLUMNS, "block_time")).alias("v"))
     cast = materialize(first.select(*TALLY_KEY, "v.*", F.floor(F.col("v.block_number") / stretch_blocks).alias("_stretch")))
 
-    counted = _with_earlier(cast, TALLY_KEY, F.sum, F.lit(1), "_votes_before")
+    counted = with_earlier(cast, TALLY_KEY, F.sum, F.lit(1), "_votes_before")
     count = F.coalesce("_votes_before", F.lit(0)) + F.count("*").over(_inside(TALLY_KEY))
     scored = counted.withColumn("_score", F.struct(count.alias("votes"), (-F.col("candidate_id")).alias("minus_id")))
-    scored = _with_earlier(scored, ROUND_KEY, F.max, F.col("_score"), "_top_before")
+    scored = with_earlier(scored, ROUND_KEY, F.max, F.col("_score"), "_top_before")
     led = scored.select(
         *ROUND_KEY, *POSITION_COLUMNS, "block_time", "_stretch",
         F.greatest("_top_before", F.max("_score").over(_inside(ROUND_KEY))).alias("_top"),
@@ -54,7 +44,7 @@ def lead_changes(candidates: DataFrame, attached: DataFrame, stretch_blocks: int
     )
     changed = materialize(led.filter(~F.col("_top.minus_id").eqNullSafe(F.col("_last.minus_id"))))
 
-    numbered = _with_earlier(changed, ROUND_KEY, F.sum, F.lit(1), "_changes_before").select(
+    numbered = with_earlier(changed, ROUND_KEY, F.sum, F.lit(1), "_changes_before").select(
         *ROUND_KEY, (F.coalesce("_changes_before", F.lit(0)) + F.count("*").over(_inside(ROUND_KEY))).alias("change_no"),
         *POSITION_COLUMNS, F.col("block_time").alias("changed_at"), (-F.col("_top.minus_id")).alias("candidate_id"),
         F.col("_top.votes").alias("leader_votes"), (-F.col("_last.minus_id")).alias("previous_id"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,3 +30,15 @@ def number_rows(df: DataFrame, order: list[F.Column], name: str = "position") ->
     return tagged.join(F.broadcast(offsets), "_part").select(
         (F.col("_offset") + F.col("_local") + 1).cast("bigint").alias(name), *df.columns
     )
+
+
+def with_earlier(
+    rows: DataFrame, key: list[str], combine: Callable[[F.Column], F.Column], value: F.Column, name: str
+) -> DataFrame:
+    """Add ``name``: ``value`` combined over the rows of ``key`` with a lower ``_stretch``; null in the lowest.
+
+    Running values of a large key are taken within its stretches and completed by this, so no task holds the whole key.
+    """
+    stretches = rows.groupBy(*key, "_stretch").agg(combine(value).alias(name))
+    before = Window.partitionBy(*key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(stretches.select(*key, "_stretch", combine(F.col(name)).over(before).alias(name)), [*key, "_stretch"])

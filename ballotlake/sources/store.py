@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-SNAPSHOT_TABLES = ("rounds", "candidates", "sync_state")
+SNAPSHOT_TABLES = ("rounds", "candidates", "sync_state", "held")
 APPEND_TABLES = {
     "whitelist": ["chain_id"],
     "votes": ["chain_id"],
@@ -27,6 +27,7 @@ APPEND_TABLES = {
     "landing": ["chain_id"],
     "released": ["chain_id"],
     "events": ["chain_id"],
+    "announced": ["chain_id"],
 }
 # Blocks per event_log partition directory.
 EVENT_LOG_PARTITION_BLOCKS = 100_000

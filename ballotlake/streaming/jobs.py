@@ -11,12 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ballotlake.operators import audit, results, rounds as rounds_op, warehouse as wh
-from ballotlake.operators.asof import attach_round
+from ballotlake.operators.asof import BUCKET_BLOCKS, attach_round
+from ballotlake.operators.ordering import with_earlier
 from ballotlake.session import configure, materialize, new_run_dir, ship_package, small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY, LOG_POSITION, decode_logs, event_log, voting_deployments
 from ballotlake.sources.store import Warehouse, new_load_id
@@ -164,6 +165,68 @@ def run_release_confirmed(spark: SparkSession, root: str) -> DataFrame:
     return release_confirmed(spark, root, Warehouse(spark, base + "/warehouse"), base + "/checkpoint")
 
 
+RELEASE_COLUMNS = ["chain_id", "contract_address", "block_number", "tx_index", "log_index", "event_name", "arrived_at"]
+
+
+def first_deep(events: DataFrame, logs: DataFrame, confirmations: int = CONFIRMATIONS) -> DataFrame:
+    """Add ``deep_at``: when ``logs`` first show a block that leaves the event ``confirmations`` deep; null if never.
+
+    Events stand at the block they wait for, among the blocks of the logs. The earliest time at or above
+    each is a running minimum from the top, taken within stretches of blocks.
+    """
+    blocks = logs.groupBy("chain_id", F.col("block_number").alias("_block")).agg(F.min("fetched_at").alias("_at"))
+    waiting = events.withColumns({"_block": F.col("block_number") + confirmations, "_waits": F.lit(True)})
+    rows = waiting.unionByName(blocks, allowMissingColumns=True).withColumn("_stretch", -F.floor(F.col("_block") / BUCKET_BLOCKS))
+    from_top = Window.partitionBy("chain_id", "_stretch").orderBy(F.desc("_block")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = with_earlier(rows, ["chain_id"], F.min, F.col("_at"), "_above")
+    rows = rows.withColumn("deep_at", F.least("_above", F.min("_at").over(from_top)))
+    return rows.filter("_waits").select(*events.columns, "deep_at")
+
+
+def release_on_heads(spark: SparkSession, root: str, store: Warehouse, checkpoint: str, **frames: DataFrame) -> DataFrame:
+    """When each event was released: as soon as any log of its chain lies three blocks above it.
+
+    Logs arrive in the order of ``fetched_at``. Held events are stored between batches; a batch that was
+    stopped half-way and runs again releases nothing twice. ``frames`` stand in for input tables.
+    """
+    configure(spark)
+    tables = Tables(spark, root, **frames)
+
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        first = batch.groupBy(*LOG_POSITION).agg(F.min("fetched_at").alias("arrived_at"))
+        known, held, heads = store.read("released"), store.read("held"), store.read("announced")
+        events = event_log(decode_logs(batch, tables.deployments)).join(first, LOG_POSITION).select(*RELEASE_COLUMNS)
+        if held is not None:
+            events = held.unionByName(events.join(held.select(*LOG_POSITION), LOG_POSITION, "left_anti"))
+        if known is not None:
+            events = events.join(known.select(*LOG_POSITION), LOG_POSITION, "left_anti")
+        events = first_deep(events, batch)
+        if heads is None:
+            events = events.withColumn("_head", F.lit(None).cast("bigint"))
+        else:
+            events = events.join(F.broadcast(heads.groupBy("chain_id").agg(F.max("head").alias("_head"))), "chain_id", "left")  # a row per chain
+        at_once = F.col("block_number") + CONFIRMATIONS <= F.col("_head")
+        released_at = F.when(at_once, F.col("arrived_at")).when(F.col("deep_at").isNotNull(), F.greatest("arrived_at", "deep_at"))
+        events = materialize(events.select(*RELEASE_COLUMNS, released_at.alias("released_at")))
+        store.append("released", events.filter("released_at IS NOT NULL"))
+        store.write_snapshot("held", events.filter("released_at IS NULL").drop("released_at"), new_load_id())
+        store.append("announced", batch.groupBy("chain_id").agg(F.max("block_number").alias("head")))  # last: the batch is done
+
+    _run(read_stream(spark, root, "raw_logs").writeStream.foreachBatch(step), checkpoint)
+    released, held = store.read("released"), store.read("held")
+    if held is None:
+        nothing = event_log(decode_logs(tables.raw_logs, tables.deployments)).limit(0)
+        held = nothing.withColumn("arrived_at", F.col("block_time")).select(*RELEASE_COLUMNS)
+    out = held.withColumn("released_at", F.lit(None).cast("timestamp"))
+    out = out if released is None else released.select(*out.columns).unionByName(out)
+    return out.withColumn("was_held", F.coalesce(F.col("released_at") > F.col("arrived_at"), F.lit(True)))
+
+
+def run_release_on_heads(spark: SparkSession, root: str) -> DataFrame:
+    base = new_run_dir(spark, "release_on_heads")
+    return release_on_heads(spark, root, Warehouse(spark, base + "/warehouse"), base + "/checkpoint")
+
+
 def run_dedupe_stream(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
     """Non-late log rows, each position once, deduplicated within the lateness bound."""
     configure(spark)

@@ -6,6 +6,7 @@ from ballotlake.functions.abi import EVENT_TOPICS
 from ballotlake.plans.results_jobs import run_tally
 from ballotlake.plans.warehouse_jobs import full_tables
 from ballotlake.plans.context import ElectionLog
+from ballotlake.sources.logs import decode_logs, event_log
 from ballotlake.sources.store import Warehouse
 from ballotlake.sources.tables import INPUT_SCHEMAS, Tables
 from ballotlake.streaming import jobs
@@ -41,3 +42,34 @@ def test_an_empty_log_gives_an_empty_tally(spark, tmp_path):
     assert jobs.run_live_tally(spark, str(tmp_path)).count() == 0
     assert jobs.run_stream_sync(spark, str(tmp_path)).count() == 0
     assert jobs.run_release_confirmed(spark, str(tmp_path)).count() == 0
+    assert jobs.run_release_on_heads(spark, str(tmp_path)).count() == 0
+
+
+def test_heads_release_held_events_however_the_stream_is_cut(spark, data_dir, tmp_path):
+    tables = Tables(spark, f"{data_dir}/sf0.001")
+    # Made-up arrival: in the order of blocks, but every fifth block comes 40 blocks' time late and some rows come twice.
+    late = F.when(F.col("block_number") % 5 == 0, 40).otherwise(0)
+    logs = tables.raw_logs.withColumn("fetched_at", F.timestamp_seconds(F.col("block_number") % 1_000_000 + late))
+    logs = logs.unionByName(logs.filter("log_index % 4 = 0").withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 90 SECONDS")))
+    rows = logs.select("chain_id", "block_number", "log_index", "fetched_at").collect()
+    known = event_log(decode_logs(tables.raw_logs, tables.deployments)).select("chain_id", "block_number", "log_index").collect()
+    heads, arrived = {}, {}
+    for r in rows:
+        heads.setdefault(r.chain_id, []).append((r.fetched_at, r.block_number))
+        place = r.chain_id, r.block_number, r.log_index
+        arrived[place] = min(arrived.get(place, r.fetched_at), r.fetched_at)
+    want = {}
+    for place in map(tuple, known):
+        deep = min((at for at, block in heads[place[0]] if block >= place[1] + 3), default=None)
+        want[place] = arrived[place], deep and max(deep, arrived[place])
+    times = sorted(r.fetched_at for r in rows)
+    for name, cuts in (("whole", []), ("parts", [times[len(times) // 3], times[len(times) // 2]])):
+        edges, root, store = [None, *cuts, None], f"{tmp_path}/{name}", Warehouse(spark, f"{tmp_path}/{name}/w")
+        for low, high in zip(edges, edges[1:]):
+            part = logs if low is None else logs.filter(F.col("fetched_at") > F.lit(low))
+            part = part if high is None else part.filter(F.col("fetched_at") <= F.lit(high))
+            part.coalesce(1).write.mode("append").parquet(f"{root}/raw_logs.parquet")
+            out = jobs.release_on_heads(spark, root, store, f"{root}/c", deployments=tables.deployments)
+        got = out.collect()
+        assert {(r.chain_id, r.block_number, r.log_index): (r.arrived_at, r.released_at) for r in got} == want and len(got) == len(want)
+        assert all(r.was_held == (r.released_at != r.arrived_at) for r in got) and {r.was_held for r in got} == {True, False}
