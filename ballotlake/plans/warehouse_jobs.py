@@ -14,7 +14,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.functions.abi import EVENT_TOPICS
@@ -29,7 +29,7 @@ from ballotlake.sources.logs import (
 )
 from ballotlake.sources.ranges import cursors, log_chunk_plan, logs_of_chunks, pending_ranges
 from ballotlake.sources.snapshots import first_per_candidate, latest_snapshots, load_candidate_snapshot
-from ballotlake.sources.store import SNAPSHOT_TABLES, Warehouse, new_load_id
+from ballotlake.sources.store import SNAPSHOT_TABLES, Warehouse, in_spans, new_load_id
 
 PURGE_DEFAULT_CUTOFF = dt.datetime(2026, 9, 15, tzinfo=dt.timezone.utc)
 
@@ -60,18 +60,16 @@ class LoadInputs(ElectionLog):
         return cursors(self.sync_state)
 
     @cached_property
-    def pending_decoded(self) -> DataFrame:
-        """Decoded logs between the lowest and highest pending block of each chain.
-
-        The bounds are literals, so the scan skips the files and row groups of earlier blocks.
-        """
-        spans = self.ranges.filter(~F.col("is_empty")).groupBy("chain_id").agg(
+    def pending_spans(self) -> list[Row]:
+        """Lowest and highest pending block of each chain."""
+        return self.ranges.filter(~F.col("is_empty")).groupBy("chain_id").agg(
             F.min("from_block").alias("low"), F.max("to_block").alias("high")
         ).collect()  # one row per chain
-        inside = F.lit(False)
-        for s in spans:
-            inside |= (F.col("chain_id") == s["chain_id"]) & F.col("block_number").between(s["low"], s["high"])
-        return decode_logs(self.tables.raw_logs.filter(inside), self.tables.deployments)
+
+    @cached_property
+    def pending_decoded(self) -> DataFrame:
+        """Decoded logs of the pending spans."""
+        return decode_logs(self.tables.raw_logs.filter(in_spans(self.pending_spans)), self.tables.deployments)
 
     @cached_property
     def pending_attached(self) -> DataFrame:
@@ -171,7 +169,7 @@ def sync_warehouse(log: LoadInputs, store: Warehouse, load_id: str | None = None
     ):
         added, _ = wh.append_keyed(store.table(name), rows, key, cols)
         store.append(name, added)
-    added, _ = wh.append_event_log(store.table("event_log"), wh.event_log_rows(new))
+    added, _ = wh.append_event_log(store.table("event_log", log.pending_spans), wh.event_log_rows(new))
     store.append("event_log", added)
     # 5. The cursor moves last, so a failed load is simply run again.
     store.write_snapshot("sync_state", wh.advance_cursors(log.cursors, ranges), load_id)

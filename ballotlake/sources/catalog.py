@@ -8,11 +8,13 @@ therefore never seen. Creating the warehouse again starts with new, empty folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ballotlake.session import new_run_dir
-from ballotlake.sources.store import SNAPSHOT_TABLES, TABLE_SCHEMAS
+from ballotlake.sources.store import SNAPSHOT_TABLES, TABLE_SCHEMAS, in_spans
 
 DATABASE = "election_warehouse"
 TABLES = ("rounds", "candidates", "whitelist", "votes", "event_log", "sync_state")
@@ -53,9 +55,11 @@ class CatalogWarehouse:
     def __init__(self, spark: SparkSession, database: str = DATABASE):
         self.spark, self.database = spark, database
 
-    def table(self, name: str) -> DataFrame:
-        """The current content of a table; without rows before the first load."""
+    def table(self, name: str, spans: Sequence[Row] | None = None) -> DataFrame:
+        """The current content of a table, of the blocks in ``spans`` if given; without rows before the first load."""
         rows = self.spark.table(f"{self.database}.{name}")
+        if spans is not None:
+            rows = rows.filter(in_spans(spans))
         if name not in SNAPSHOT_TABLES:
             return rows
         newest = self.spark.table(f"{self.database}.sync_state").agg(F.max("load")).first()[0]

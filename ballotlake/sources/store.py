@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -38,6 +39,21 @@ def new_load_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
 
 
+# Lets a search for one transaction skip the row groups without it.
+HASH_FILTER = {"parquet.bloom.filter.enabled#tx_hash": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def in_spans(spans: Sequence[Row], column: str = "block_number", width: int = 1) -> F.Column:
+    """Whether a row lies in its chain's span (chain_id, low, high); ``column`` may hold the start of ``width`` blocks.
+
+    The bounds are literals, so scans skip the partitions, files and row groups outside of them.
+    """
+    inside = F.lit(False)
+    for s in spans:
+        inside |= (F.col("chain_id") == s["chain_id"]) & F.col(column).between(s["low"] // width * width, s["high"])
+    return inside
+
+
 #: Declared columns, so that a table without rows can be read too.
 TABLE_SCHEMAS = {
     "rounds": (
@@ -88,11 +104,13 @@ class Warehouse:
         except AnalysisException:
             return None
 
-    def read(self, name: str) -> DataFrame | None:
-        """The current content of ``name``, or None when it was never written."""
+    def read(self, name: str, spans: Sequence[Row] | None = None) -> DataFrame | None:
+        """The current content of ``name``, or None when it was never written; of the block partitions in ``spans`` if given."""
         df = self._read(name)
         if df is None:
             return None
+        if spans is not None:
+            df = df.filter(in_spans(spans, "block_range", EVENT_LOG_PARTITION_BLOCKS))
         if name in SNAPSHOT_TABLES:
             latest = self._latest(name)
             if latest is None:
@@ -106,9 +124,9 @@ class Warehouse:
         # Partition folders come back with inferred types; restore the declared ones.
         return df.withColumn("chain_id", F.col("chain_id").cast("bigint"))
 
-    def table(self, name: str) -> DataFrame:
-        """The current content of ``name``; without rows when it was never written."""
-        df = self.read(name)
+    def table(self, name: str, spans: Sequence[Row] | None = None) -> DataFrame:
+        """As ``read``, but without rows when ``name`` was never written."""
+        df = self.read(name, spans)
         return self.spark.createDataFrame([], TABLE_SCHEMAS[name]) if df is None else df
 
     def _latest(self, name: str) -> str | None:
@@ -154,4 +172,5 @@ class Warehouse:
                 (F.floor(F.col("block_number") / EVENT_LOG_PARTITION_BLOCKS) * EVENT_LOG_PARTITION_BLOCKS)
                 .cast("bigint"),
             )
-        df.write.mode("append").partitionBy(*parts).parquet(self.table_path(name))
+        options = HASH_FILTER if name == "event_log" else {}
+        df.write.mode("append").options(**options).partitionBy(*parts).parquet(self.table_path(name))

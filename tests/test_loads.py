@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Row, functions as F
 
 from ballotlake.operators import audit, results
 from ballotlake.operators.changes import apply_changes, table_changes
@@ -114,3 +114,20 @@ def test_reports_copy_no_images(spark, data_dir, job, monkeypatch):
     monkeypatch.setattr(context, "materialize", lambda df: kept.append(df.columns) or store(df))
     job(spark, f"{data_dir}/sf0.001")
     assert kept and not any({"image", "name"} & set(columns) for columns in kept)
+
+
+def test_appends_read_touched_blocks_only_and_hashes_have_filters(spark, tmp_path):
+    store = Warehouse(spark, f"{tmp_path}/w")
+    schema = "chain_id long, contract_address string, block_number long, log_index int, tx_hash string"
+    blocks = [(1, 5), (1, 99_999), (1, 100_000), (1, 250_000), (2, 5), (2, 250_000)]
+    store.append("event_log", spark.createDataFrame([(c, A, b, 0, f"0x{b}") for c, b in blocks], schema))
+    spans = [Row(chain_id=1, low=100_007, high=199_999), Row(chain_id=2, low=0, high=9)]
+    touched = store.table("event_log", spans)
+    assert {(r.chain_id, r.block_number) for r in touched.collect()} == {(1, 100_000), (2, 5)}
+    plan = touched._jdf.queryExecution().executedPlan().toString()
+    assert "block_range" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+    assert store.table("event_log", []).isEmpty()
+    reader, conf = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader, spark._jsc.hadoopConfiguration()
+    for file in (tmp_path / "w/event_log").rglob("*.parquet"):
+        columns = reader.readFooter(conf, spark._jvm.org.apache.hadoop.fs.Path(str(file))).getBlocks()[0].getColumns()
+        assert [c.getPath().toDotString() for c in columns if c.getBloomFilterOffset() > 0] == ["tx_hash"]
