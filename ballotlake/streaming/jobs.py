@@ -20,17 +20,21 @@ from ballotlake.operators.asof import BUCKET_BLOCKS, attach_round
 from ballotlake.operators.ordering import with_earlier
 from ballotlake.session import configure, materialize, new_run_dir, ship_package, small_side
 from ballotlake.sources.logs import DEPLOYMENT_KEY, LOG_POSITION, decode_logs, event_log, voting_deployments
-from ballotlake.sources.store import Warehouse, new_load_id
+from ballotlake.sources.store import Warehouse, in_spans, new_load_id
 from ballotlake.sources.tables import INPUT_SCHEMAS, Tables, table_path
 
 CONFIRMATIONS = 3
 
 
-def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of input table ``name`` with its declared schema."""
+def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Stream the files of input table ``name`` with its declared schema.
+
+    A batch takes all files that have arrived since the last one. Every batch compares its rows with stored
+    ones, so a backlog cut into a batch for each file would read those again and again.
+    """
     path = table_path(root, name)
     folder, leaf = path.rsplit("/", 1)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if leaf.endswith(".parquet") and _is_file(spark, path):
         # A table stored as one file: stream the folder, keeping only that file.
         return reader.option("pathGlobFilter", leaf).parquet(folder)
@@ -55,6 +59,15 @@ def _confirmed(decoded: DataFrame, heads: DataFrame, confirmations: int = CONFIR
     ).drop("latest_block")
 
 
+def unseen(rows: DataFrame, batch: DataFrame, store: Warehouse, name: str) -> DataFrame:
+    """The ``rows`` of a batch whose position table ``name`` lacks; only the table's part in the blocks of the batch is read."""
+    stored = store.read(name)
+    if stored is None:
+        return rows
+    spans = batch.groupBy("chain_id").agg(F.min("block_number").alias("low"), F.max("block_number").alias("high")).collect()  # a row per chain
+    return rows.join(stored.filter(in_spans(spans)).select(*LOG_POSITION), LOG_POSITION, "left_anti")
+
+
 class ConfirmedEvents:
     """Events of a stream, held until they are deep enough and then released once.
 
@@ -62,25 +75,23 @@ class ConfirmedEvents:
     without any batch, so a new chain head alone sets held events free.
     """
 
-    def __init__(self, tables: Tables, store: Warehouse, only: DataFrame | None = None):
-        self.tables, self.store, self.only = tables, store, only
+    def __init__(self, tables: Tables, store: Warehouse, only: DataFrame | None = None, columns: list[str] | None = None):
+        self.tables, self.store, self.only, self.columns = tables, store, only, columns or ["*"]
 
     def land(self, batch: DataFrame) -> None:
         """Store the batch's well-formed events, each position once."""
         events = event_log(decode_logs(batch, self.tables.deployments))
         if self.only is not None:
             events = events.join(small_side(self.only.select(*DEPLOYMENT_KEY)), DEPLOYMENT_KEY, "left_semi")
-        landed = self.store.read("landing")
-        self.store.append("landing", events if landed is None else events.join(landed.select(*LOG_POSITION), LOG_POSITION, "left_anti"))
+        self.store.append("landing", unseen(events.select(*self.columns), batch, self.store, "landing"))
 
     def fresh(self) -> DataFrame | None:
-        """Held events that the chains' heads allow now; None without any."""
+        """Held events that the chains' heads allow now; None before anything landed."""
         landed, released = self.store.read("landing"), self.store.read("released")
         if landed is None:
             return None
         held = landed if released is None else landed.join(released.select(*LOG_POSITION), LOG_POSITION, "left_anti")
-        fresh = materialize(_confirmed(held, self.tables.heads))
-        return None if fresh.isEmpty() else fresh
+        return _confirmed(held, self.tables.heads)
 
     def release(self) -> None:
         fresh = self.fresh()
@@ -99,8 +110,9 @@ class ConfirmedLoader(ConfirmedEvents):
         self.release()
 
     def release(self) -> None:
-        fresh = self.fresh()
-        if fresh is not None:
+        held = self.fresh()
+        fresh = None if held is None else materialize(held)  # read by each table
+        if fresh is not None and not fresh.isEmpty():
             self.load(fresh)
 
     def load(self, fresh: DataFrame) -> None:
@@ -113,7 +125,7 @@ class ConfirmedLoader(ConfirmedEvents):
         store, released = self.store, self.store.read("released")
         touched = materialize(fresh.select(*DEPLOYMENT_KEY).distinct())
         events = fresh if released is None else released.join(small_side(touched), DEPLOYMENT_KEY, "left_semi").unionByName(fresh)
-        attached = attach_round(events, events)
+        attached = materialize(attach_round(events, events))
         candidates = wh.candidates_table(results.round_candidates(attached), results.round_votes(attached))
         for name, rows in (("rounds", rounds_op.build_rounds(attached, self.only)), ("candidates", candidates)):
             old = store.read(name)

@@ -1,5 +1,8 @@
 """Streams over several files, with stops, late rounds, moved heads and empty logs, against the batch tables."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from ballotlake.functions.abi import EVENT_TOPICS
@@ -73,3 +76,20 @@ def test_heads_release_held_events_however_the_stream_is_cut(spark, data_dir, tm
         got = out.collect()
         assert {(r.chain_id, r.block_number, r.log_index): (r.arrived_at, r.released_at) for r in got} == want and len(got) == len(want)
         assert all(r.was_held == (r.released_at != r.arrived_at) for r in got) and {r.was_held for r in got} == {True, False}
+
+
+def batches(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/commits"))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_sync])
+def test_a_backlog_of_many_files_is_one_batch(spark, data_dir, tmp_path, job):
+    tables = Tables(spark, f"{data_dir}/sf0.001")
+    rows = {}
+    for files in (1, 6):
+        root = f"{tmp_path}/{files}"
+        tables.raw_logs.repartition(files, "block_number").write.parquet(f"{root}/raw_logs.parquet")
+        out = job(spark, root, Warehouse(spark, f"{root}/w"), f"{root}/c", deployments=tables.deployments, heads=tables.heads)
+        rows[files] = sorted(map(str, out.collect()))
+        assert batches(f"{root}/c") == 1
+    assert rows[1] == rows[6] != []
