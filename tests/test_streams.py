@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotlake.functions.abi import EVENT_TOPICS
+from ballotlake.plans.audit_jobs import run_ballot_audit
 from ballotlake.plans.results_jobs import run_tally
 from ballotlake.plans.warehouse_jobs import full_tables
 from ballotlake.plans.context import ElectionLog
@@ -93,3 +94,16 @@ def test_a_backlog_of_many_files_is_one_batch(spark, data_dir, tmp_path, job):
         rows[files] = sorted(map(str, out.collect()))
         assert batches(f"{root}/c") == 1
     assert rows[1] == rows[6] != []
+
+
+def test_ballots_in_many_files_and_two_runs_equal_the_batch_audit(spark, data_dir, tmp_path):
+    root, tables = f"{tmp_path}/in", Tables(spark, f"{data_dir}/sf0.001")
+    for name in ("raw_logs", "deployments"):
+        getattr(tables, name).write.parquet(f"{root}/{name}.parquet")
+    middle = tables.calls.approxQuantile("block_number", [0.5], 0.01)[0]
+    for part in (tables.calls.filter(F.col("block_number") <= middle), tables.calls.filter(F.col("block_number") > middle - 1000)):
+        part.repartition(3, "tx_hash").write.mode("append").parquet(f"{root}/calls.parquet")
+        got = jobs.stream_ballot_audit(spark, root, f"{tmp_path}/out", f"{tmp_path}/c")
+    want = run_ballot_audit(spark, root)
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    assert batches(f"{tmp_path}/c") == 2
