@@ -132,6 +132,18 @@ def test_forest_isolates_what_is_unlike():
     assert forest.depth(np.array([[9.0, 0, 0]]))[0] < np.quantile(forest.depth(rng.normal(0, 1, (500, 3))), 0.01)
 
 
+def test_every_trusted_text_sets_the_threshold(spark):
+    # Made-up texts; the ones with many marks are few, but the range and the least depth must know them.
+    text = F.concat(F.expr("repeat('!?; ', int(id % 7000 = 0) * 20 + int(id % 5))"), F.expr("array_join(transform(sequence(1, 12 + id % 9), i -> concat('w', i * id)), ' ')"))
+    docs = spark.range(1, 14_001).select(F.col("id").alias("doc_id"), text.alias("text"))
+    measured = quality_rules.measure(docs)
+    forest, least = quality_rules.fit(measured, docs.select("doc_id", F.lit(1).alias("quality")))
+    rows = quality_rules.scored(measured, forest).filter("NOT base_failed").select("depth", "features").collect()
+    values = np.array([r.features for r in rows])
+    assert (forest.low == values.min(0)).all() and (forest.high == values.max(0)).all()
+    assert least == pytest.approx(np.quantile([r.depth for r in rows], quality_rules.REJECTED_TRUSTED), abs=1e-12)
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rnd, rows = random.Random(3), []
     for k in range(60):
