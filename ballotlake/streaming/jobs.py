@@ -157,10 +157,13 @@ def run_stream_sync(spark: SparkSession, root: str) -> DataFrame:
     return stream_sync(spark, root, Warehouse(spark, base + "/warehouse"), base + "/checkpoint")
 
 
+RELEASED_COLUMNS = ["chain_id", "contract_address", "block_number", "tx_index", "log_index", "tx_hash", "event_name"]
+
+
 def release_confirmed(spark: SparkSession, root: str, store: Warehouse, checkpoint: str, **frames: DataFrame) -> DataFrame:
     """Events released once they are three blocks deep; shallower ones stay held in ``store``."""
     configure(spark)
-    events = ConfirmedEvents(Tables(spark, root, **frames), store)
+    events = ConfirmedEvents(Tables(spark, root, **frames), store, columns=RELEASED_COLUMNS)
     events.release()
 
     def step(batch: DataFrame, epoch_id: int) -> None:
@@ -170,7 +173,7 @@ def release_confirmed(spark: SparkSession, root: str, store: Warehouse, checkpoi
     _run(read_stream(spark, root, "raw_logs").writeStream.foreachBatch(step), checkpoint)
     out = store.read("released")
     rows = event_log(decode_logs(events.tables.raw_logs, events.tables.deployments)).limit(0) if out is None else out
-    return rows.select("chain_id", "contract_address", "block_number", "tx_index", "log_index", "tx_hash", "event_name")
+    return rows.select(*RELEASED_COLUMNS)
 
 
 def run_release_confirmed(spark: SparkSession, root: str) -> DataFrame:
