@@ -270,7 +270,7 @@ def live_tally(spark: SparkSession, root: str, store: Warehouse, checkpoint: str
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         decoded = event_log(decode_logs(batch, tables.deployments)).join(keys, DEPLOYMENT_KEY, "left_semi").drop("name", "image")
         seen = store.read("events")
-        fresh = materialize(decoded if seen is None else decoded.join(seen.select(*LOG_POSITION), LOG_POSITION, "left_anti"))
+        fresh = materialize(unseen(decoded, batch, store, "events"))
         if fresh.isEmpty():
             return
         touched = small_side(materialize(fresh.select(*DEPLOYMENT_KEY).distinct()))
