@@ -83,7 +83,7 @@ def batches(checkpoint):
     return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/commits"))
 
 
-@pytest.mark.parametrize("job", [jobs.stream_sync, jobs.release_confirmed, jobs.live_tally])
+@pytest.mark.parametrize("job", [jobs.stream_sync, jobs.release_confirmed, jobs.release_on_heads, jobs.live_tally])
 def test_a_backlog_of_many_files_is_one_batch(spark, data_dir, tmp_path, job):
     tables = Tables(spark, f"{data_dir}/sf0.001")
     rows = {}
