@@ -243,15 +243,27 @@ def run_release_on_heads(spark: SparkSession, root: str) -> DataFrame:
     return release_on_heads(spark, root, Warehouse(spark, base + "/warehouse"), base + "/checkpoint")
 
 
-def run_dedupe_stream(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
-    """Non-late log rows, each position once, deduplicated within the lateness bound."""
+def dedupe_stream(spark: SparkSession, root: str, store: Warehouse, checkpoint: str, delay: str = "10 minutes") -> DataFrame:
+    """Log rows that came within ``delay`` of their block, each position once.
+
+    Repeats of a position have its block, so a batch is compared with the stored rows of its own blocks only.
+    Rows may come in any order: nothing but its own delay makes a row late.
+    """
     configure(spark)
+
+    def step(batch: DataFrame, epoch_id: int) -> None:
+        on_time = batch.filter(F.col("fetched_at") <= F.col("block_time") + F.expr(f"INTERVAL {delay}"))
+        store.append("on_time", unseen(on_time, batch, store, "on_time").dropDuplicates(LOG_POSITION))
+
+    _run(read_stream(spark, root, "raw_logs").writeStream.foreachBatch(step), checkpoint)
+    out = store.read("on_time")
+    rows = spark.createDataFrame([], INPUT_SCHEMAS["raw_logs"])
+    return rows if out is None else out.select(*rows.columns)
+
+
+def run_dedupe_stream(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
     base = new_run_dir(spark, "dedupe_stream")
-    s = read_stream(spark, root, "raw_logs")
-    on_time = s.filter(F.col("fetched_at") <= F.col("block_time") + F.expr(f"INTERVAL {delay}"))
-    deduped = on_time.withWatermark("block_time", delay).dropDuplicatesWithinWatermark(LOG_POSITION)
-    _run(deduped.writeStream.format("parquet").option("path", base + "/out"), base + "/checkpoint")
-    return spark.read.schema(INPUT_SCHEMAS["raw_logs"]).parquet(base + "/out")
+    return dedupe_stream(spark, root, Warehouse(spark, base + "/warehouse"), base + "/checkpoint", delay)
 
 
 LIVE_TALLY = "chain_id BIGINT, contract_address STRING, round_id BIGINT, candidate_id BIGINT, vote_count BIGINT, is_leader BOOLEAN"

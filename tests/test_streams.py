@@ -96,6 +96,17 @@ def test_a_backlog_of_many_files_is_one_batch(spark, data_dir, tmp_path, job):
     assert rows[1] == rows[6] != []
 
 
+def test_repeated_logs_are_dropped_whatever_the_order_of_files(spark, data_dir, tmp_path):
+    logs = Tables(spark, f"{data_dir}/sf0.001").raw_logs
+    on_time = logs.filter("fetched_at <= block_time + INTERVAL 10 MINUTES")
+    want = sorted(map(tuple, on_time.select(*jobs.LOG_POSITION).distinct().collect()))
+    middle = logs.approxQuantile("block_number", [0.5], 0.01)[0]
+    for part in (logs.filter(F.col("block_number") > middle), logs.filter(F.col("block_number") <= middle), logs.limit(50)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/raw_logs.parquet")  # the newest blocks come first, some rows again
+        out = jobs.dedupe_stream(spark, str(tmp_path), Warehouse(spark, f"{tmp_path}/w"), f"{tmp_path}/c")
+    assert sorted(map(tuple, out.select(*jobs.LOG_POSITION).collect())) == want
+
+
 def test_ballots_in_many_files_and_two_runs_equal_the_batch_audit(spark, data_dir, tmp_path):
     root, tables = f"{tmp_path}/in", Tables(spark, f"{data_dir}/sf0.001")
     for name in ("raw_logs", "deployments"):
