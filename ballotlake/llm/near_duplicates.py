@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ballotlake.llm.dart_minhash import band_keys, signatures, unit_strips
 from ballotlake.llm.text_arrays import find_words, mix, span_hashes, texts_of, window_hashes
-from ballotlake.session import new_run_dir, shared_dir
+from ballotlake.session import new_run_dir, shared_dir, small_side
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: With 20 bands of 5 values, texts at a similarity of 0.8 miss each other once in 2,500 times.
@@ -34,6 +34,8 @@ BANDS, BAND_ROWS = 20, 5
 SKETCHED = 1_000
 #: A block has at most so many texts, and about so many shingles unless one text has more.
 BLOCK_TEXTS, BLOCK_SHINGLES = 200, 60_000
+#: So many numbers of texts are sent to every task, so that the shingles of all others stay where they are.
+SENT_TEXTS = 2_000_000
 
 
 def text_strips(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,6 +81,11 @@ def sketch(docs: DataFrame) -> DataFrame:
     )
 
 
+def shingles_of(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """text, shingles and size of some texts. Only their numbers travel, as most texts share no bucket."""
+    return sketches.select(F.col("row").alias("text"), "shingles", "size").join(small_side(texts.select("text"), SENT_TEXTS), "text")
+
+
 def similar(pairs: DataFrame, shingles: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The pairs (a, b) of texts that are similar enough; shingles: text, shingles, size."""
     sizes = [shingles.select(F.col("text").alias(x), F.col("size").alias(f"{x}_size")) for x in "ab"]
@@ -163,11 +170,11 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
 
     sketches = stored(sketch(docs), "sketches")
     texts = stored(sketches.filter("size > 0").groupBy("key").agg(F.min("row").alias("text"), F.min("doc_id").alias("first")), "texts")
-    bands = sketches.select(F.col("row").alias("text"), "bands").join(texts.select("text"), "text").select("text", F.explode("bands").alias("band")).distinct()
+    bands = sketches.select(F.col("row").alias("text"), "bands").join(texts.select("text"), "text").select("text", F.explode(F.array_distinct("bands")).alias("band"))
     full = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = stored(bands.join(full, "band"), "buckets")
     central = buckets.groupBy("text").agg(F.sum("n").alias("weight"))
-    shingles = stored(sketches.select(F.col("row").alias("text"), "shingles", "size").join(central.select("text"), "text"), "shingles")
+    shingles = stored(shingles_of(central, sketches), "shingles")
     leaders = buckets.join(central, "text").groupBy("band").agg(F.max(F.struct("weight", "text")).alias("leader")).select("band", F.col("leader.text").alias("leader"))
     met = stored(buckets.join(leaders, "band").filter("text <> leader").select("band", "text", "leader"), "met")
     pairs = met.select(F.least("text", "leader").alias("a"), F.greatest("text", "leader").alias("b")).distinct()

@@ -181,3 +181,15 @@ def test_lexicons_hold_every_telling_stem(spark):
     texts = [(" ".join(f"q{k:05d}z".translate(str.maketrans("0123456789", "abcdefghij")) for k in range(n, n + 30_000)), 1) for n in (0, 30_000) for _ in range(4)]
     found = toxicity.learn_voters(spark.createDataFrame(texts + [("calm words", 0)] * 200, "text string, toxic int"))
     assert sum(len(x) for (size, _), x in found.lexicons.items() if size == 99) == 60_000
+
+
+def test_shingles_of_texts_without_a_match_are_not_shuffled(spark):
+    sketches = spark.createDataFrame([(k, [k, k + 1], 2) for k in range(100)], "row long, shingles array<int>, size long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables that Spark itself takes for large
+    try:
+        found = near_duplicates.shingles_of(spark.range(0, 100, 10).withColumnRenamed("id", "text"), sketches)
+        assert sorted(r.text for r in found.collect()) == [*range(0, 100, 10)]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
