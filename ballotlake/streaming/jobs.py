@@ -193,6 +193,7 @@ def first_deep(events: DataFrame, logs: DataFrame, confirmations: int = CONFIRMA
     blocks = logs.groupBy("chain_id", F.col("block_number").alias("_block")).agg(F.min("fetched_at").alias("_at"))
     waiting = events.withColumns({"_block": F.col("block_number") + confirmations, "_waits": F.lit(True)})
     rows = waiting.unionByName(blocks, allowMissingColumns=True).withColumn("_stretch", -F.floor(F.col("_block") / BUCKET_BLOCKS))
+    rows = materialize(rows)  # read twice below, and the logs behind them are decoded for it
     from_top = Window.partitionBy("chain_id", "_stretch").orderBy(F.desc("_block")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = with_earlier(rows, ["chain_id"], F.min, F.col("_at"), "_above")
     rows = rows.withColumn("deep_at", F.least("_above", F.min("_at").over(from_top)))

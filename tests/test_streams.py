@@ -118,3 +118,17 @@ def test_ballots_in_many_files_and_two_runs_equal_the_batch_audit(spark, data_di
     want = run_ballot_audit(spark, root)
     assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
     assert batches(f"{tmp_path}/c") == 2
+
+
+def test_events_are_computed_once_to_find_when_they_are_deep(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(block):
+        seen.add(1)
+        return block
+
+    logs = spark.range(200).selectExpr("id % 2 AS chain_id", "id * 1000 AS block_number", "timestamp_seconds(id) AS fetched_at")
+    events = logs.select("chain_id", F.udf(count, "long")("block_number").alias("block_number"))
+    rows = jobs.first_deep(events, logs).collect()
+    assert len(rows) == 200 and sum(r.deep_at is None for r in rows) == 2
+    assert seen.value == 200
