@@ -35,8 +35,8 @@ JOINED_ROWS = 1_000_000
 COVERED, TOP = 80, 2000
 #: Parts in which a language's best phrases are picked before they are ranked together.
 PARTS = 64
-#: Words handled at once by a task.
-CHUNK_WORDS = 1_500_000
+#: Words handled at once by a task, and bytes of text: equal words of one chunk are stored as one row.
+CHUNK_WORDS = CHUNK_TEXT = 1_500_000
 STOPS = b".,;:!?\n\v\f\r"
 _SPLITS, _STOPS = byte_flags(b" \t" + STOPS), byte_flags(STOPS)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -59,7 +59,7 @@ def store_shards(docs: DataFrame, folder: str, shards: int) -> DataFrame:
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % shards
-        for part, data, offsets in texts_of(batches, "text"):
+        for part, data, offsets in texts_of(batches, "text", CHUNK_TEXT):
             data = _LOWER[data]
             words = find_words(data, offsets, _SPLITS)
             of, m = words.docs, len(words.starts)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; a longer text makes a chunk of its own.
-CHUNK_BYTES = 1_500_000
+CHUNK_BYTES = 600_000
 SPACES = b" \t\n\v\f\r"
 PRIME = 0x9E3779B97F4A7C15
 

@@ -5,13 +5,15 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ballotlake.llm import byte_pairs, merkle_manifest, near_duplicates, phrases, pieces, toxicity
+from ballotlake.llm import byte_pairs, merkle_manifest, near_duplicates, phrases, pieces, text_arrays, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, key long"
 ODD = [
@@ -193,3 +195,17 @@ def test_shingles_of_texts_without_a_match_are_not_shuffled(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_hashing_a_large_batch_needs_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words of a text " * 100] * 2_000})
+    text_arrays._powers.clear()
+    tracemalloc.start()
+    try:
+        for _, data, offsets in text_arrays.texts_of([batch], "text"):
+            borders = pieces.stretch_borders(data, offsets)
+            text_arrays.span_hashes(data, borders[:-1], borders[1:])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40_000_000  # ten times the text
