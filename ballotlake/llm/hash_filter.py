@@ -36,9 +36,9 @@ def either(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.resize(a, size) | np.resize(b, size)
 
 
-def build_filter(hashes: DataFrame) -> np.ndarray:
+def build_filter(hashes: DataFrame, bits_each: int = BITS_EACH) -> np.ndarray:
     """The filter of the first column of `hashes`: at most 256 blocks of bytes reach the driver."""
-    size = 1 << (min(max((BITS_EACH * hashes.count()).bit_length(), LEAST_BITS), MOST_BITS) - 3)
+    size = 1 << (min(max((bits_each * hashes.count()).bit_length(), LEAST_BITS), MOST_BITS) - 3)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.zeros(size, np.uint8)

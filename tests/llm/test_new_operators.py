@@ -150,6 +150,16 @@ def test_phrases_equal_a_plain_count(spark, odd, empty):
     assert phrases.top_phrases(odd).count() == phrases.top_phrases(empty).count() == 0
 
 
+def test_counting_rare_words_stores_little(spark, tmp_path, monkeypatch):
+    """Nearly all words of these made-up texts occur once; what is stored for them stays near the size of the texts."""
+    rnd = random.Random(6)
+    texts = [" ".join(f"{rnd.getrandbits(36):09x}" for _ in range(100)) + " in the end" for _ in range(1500)]
+    monkeypatch.setattr(phrases, "new_run_dir", lambda _, job: f"{tmp_path}/{job}/{rnd.getrandbits(60)}")
+    found = phrases.top_phrases(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")).collect()
+    assert [(r.phrase, r.a, r.n) for r in found] == [("in the end", 1500, 1500 * 103)]
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < 2 * sum(map(len, texts))
+
+
 def test_dense_near_copies_lose_no_link(spark):
     """Edited copies of one text, most of them less than 0.8 alike, against all pairs."""
     rnd = random.Random(5)
